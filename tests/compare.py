@@ -39,6 +39,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if type(v).__name__ == "Decimal":
+        return round(float(v), 9)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     return v
