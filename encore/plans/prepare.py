@@ -110,13 +110,13 @@ def extract_song_catalog(spark: SparkSession, root: str, output: str | None = No
 
 EXTRACT_SONG_CATALOG_SQL = "WITH " + _EXTENDED_MAP_SQL + """
 SELECT e.song_id, t.song_key, t.title, t.track_id, t.artist_id, t.artist_name,
-       CASE WHEN isnan(t.duration) THEN NULL ELSE t.duration END AS duration,
+       CASE WHEN lower(CAST(t.duration AS VARCHAR)) LIKE '%nan' THEN NULL ELSE t.duration END AS duration,
        t.year, t.artist_location,
-       CASE WHEN isnan(t.artist_familiarity) THEN NULL ELSE t.artist_familiarity END
+       CASE WHEN lower(CAST(t.artist_familiarity AS VARCHAR)) LIKE '%nan' THEN NULL ELSE t.artist_familiarity END
          AS artist_familiarity,
-       CASE WHEN isnan(t.artist_hotttnesss) THEN NULL ELSE t.artist_hotttnesss END
+       CASE WHEN lower(CAST(t.artist_hotttnesss AS VARCHAR)) LIKE '%nan' THEN NULL ELSE t.artist_hotttnesss END
          AS artist_hotttnesss,
-       CASE WHEN isnan(t.loudness) THEN NULL ELSE t.loudness END AS loudness
+       CASE WHEN lower(CAST(t.loudness AS VARCHAR)) LIKE '%nan' THEN NULL ELSE t.loudness END AS loudness
 FROM track_records t LEFT JOIN ext e USING (song_key)"""
 
 

@@ -20,6 +20,11 @@ def read_play_log(spark: SparkSession, root: str, days: Iterable[str] | None = N
     The date comes from the file name.  With ``days`` (``YYYY-MM-DD`` strings)
     only those files are listed and read, through a file-name glob filter.
     """
+    return read_log_lines(spark, root, days).select("log_date", "value")
+
+
+def read_log_lines(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
+    """Daily log lines with ``log_date``, ``file_name`` and ``value``."""
     if days is None:
         glob = "*" + LOG_FILE_SUFFIX
     else:
@@ -27,12 +32,11 @@ def read_play_log(spark: SparkSession, root: str, days: Iterable[str] | None = N
         if not days:
             raise ValueError("days is empty")
         glob = "{" + ",".join(days) + "}" + LOG_FILE_SUFFIX
-    lines = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", "false") \
-        .text(root)
+    lines = spark.read.option("pathGlobFilter", glob).text(root)
     name = F.col("_metadata.file_name")
     return (lines.where(name.rlike(_LOG_FILE_NAME))
             .select(F.to_date(F.regexp_extract(name, _LOG_FILE_NAME, 1)).alias("log_date"),
-                    "value"))
+                    name.alias("file_name"), "value"))
 
 
 def parse_play_lines(lines: DataFrame, value: str = "value",
