@@ -200,3 +200,17 @@ def test_top_listener_ties_go_to_lower_id(spark):
                                      "req_time long, user_id long, song_id long")
     top = listeners.top_listeners(listeners.song_listener_counts(plays_df), k=3)
     assert rows(top, "rank", "user_id") == [(1, 6), (2, 7), (3, 8)]
+
+
+@pytest.mark.parametrize("metric", ["containment", "symmetric"])
+def test_exact_similarity_hot_profiles_match_plain_counting(spark, metric):
+    # Made-up plays: song 1 is played by everyone, song 2 by half, others sparse.
+    data = [(1, u, 1) for u in range(1, 41)] + [(1, u, 2) for u in range(1, 41, 2)]
+    data += [(1, u, 10 + u % 5) for u in range(1, 41)] + [(1, u, 30 + u % 3) for u in range(5, 41, 3)]
+    df = spark.createDataFrame(data, "req_time long, user_id long, song_id long")
+    plain = similarity.exact_user_similarity(df, metric, k=5, hot_songs=0, hot_min_listeners=10**9)
+    hot = similarity.exact_user_similarity(df, metric, k=5, hot_songs=2, hot_min_listeners=10,
+                                           slice_size=4)
+    cols = ("user_id", "suggested_user_id", "common", "score")
+    assert rows(hot, *cols) == rows(plain, *cols)
+    assert len(rows(plain, *cols)) == 40 * 5
