@@ -30,7 +30,7 @@ def start(spark, brokers: str, topic: str, output: str, checkpoint: str,
     queries = [
         jobs.archive_plays(stream_plays(messages, keep=("broker_time",)), f"{output}/history",
                            f"{checkpoint}/history", trigger),
-        jobs.play_tables(with_arrival, f"{output}/tables", f"{checkpoint}/tables", trigger),
+        *jobs.play_tables(with_arrival, f"{output}/tables", f"{checkpoint}/tables", trigger),
         jobs.song_counts(stream_plays(messages), f"{output}/song_counts",
                          f"{checkpoint}/song_counts", trigger),
     ]
