@@ -81,14 +81,17 @@ def test_upsert_is_order_and_split_independent(spark, rows, split):
     first = upsert_table(None, spark.createDataFrame(rows[split:] or rows[:1], schema), keys, order)
     later = spark.createDataFrame(rows[:split] or rows[:1], schema)
     stepwise = upsert_table(upsert_table(first, later, keys, order), later, keys, order)
-    as_set = lambda df: sorted(tuple(r) for r in df.collect())
-    assert as_set(whole) == as_set(stepwise)
+    assert _as_set(whole) == _as_set(stepwise)
+
+
+def _as_set(df):
+    return sorted(tuple(r) for r in df.collect())
 
 
 INT_FIELD = re.compile(r"\s*[+-]?[0-9]+\s*")
 
 
-def _reference_parse(value):
+def _python_parse(value):
     fields = value.split(",")
     if len(fields) < 3:
         return None
@@ -106,11 +109,11 @@ def _reference_parse(value):
 @SETTINGS
 @given(values=st.lists(st.text(alphabet=" ,;+-0123456789x.\t", max_size=14), min_size=1,
                        max_size=40))
-def test_parse_matches_reference(spark, values):
+def test_parse_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = [r["p"] for r in df.select(parse_play_value("value").alias("p")).collect()]
     got = [tuple(p) if p is not None else None for p in got]
-    assert got == [_reference_parse(v) for v in values]
+    assert got == [_python_parse(v) for v in values]
 
 
 def test_results_do_not_depend_on_partitioning(spark):
