@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.days import utc_midnight_seconds
+
 
 def daily_listening_summary(play_log: DataFrame) -> DataFrame:
     """Per log day: plays, listeners, songs, late rows, songless rows and repeated rows.
@@ -15,7 +17,7 @@ def daily_listening_summary(play_log: DataFrame) -> DataFrame:
     """
     rows = play_log.groupBy("log_date", "req_time", "user_id", "song_id").agg(
         F.count("*").alias("_copies"))
-    day_start = F.unix_seconds(F.col("log_date").cast("timestamp"))
+    day_start = utc_midnight_seconds(F.col("log_date"))
     return rows.groupBy("log_date").agg(
         F.sum("_copies").alias("plays"),
         F.count_distinct("user_id").alias("listeners"),

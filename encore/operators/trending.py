@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.days import utc_day_of_seconds
+
 from encore.functions.ranking import top_k_per_group
 
 TOP_K = 10
@@ -36,7 +38,7 @@ def trending_songs(song_counts: DataFrame, songs: DataFrame, k: int = TOP_K) ->
 
 def daily_trending(plays: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per UTC day of play time, the k most played songs."""
-    day = F.to_date(F.timestamp_seconds("req_time")).alias("day")
+    day = utc_day_of_seconds(F.col("req_time")).alias("day")
     counts = plays.groupBy(day, "song_id").agg(F.count("*").alias("play_count"))
     return (top_k_per_group(counts, ["day"], [F.desc("play_count"), F.asc("song_id")], k)
             .select("day", "rank", "song_id", "play_count"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from encore.functions.days import utc_midnight_seconds
+
 from encore.tables import read_table
 
 DAY = 86_400
@@ -16,7 +18,7 @@ def dataset_as_of(spark: SparkSession, root: str) -> int:
     One aggregate over the ``log_date`` column; the result is a single number.
     """
     row = (read_table(spark, root, "play_log")
-           .agg(F.unix_seconds(F.max("log_date").cast("timestamp")).alias("t"))
+           .agg(utc_midnight_seconds(F.max("log_date")).alias("t"))
            .first())
     if row is None or row["t"] is None:
         raise ValueError("play_log is empty; pass as_of explicitly")
@@ -26,8 +28,8 @@ def dataset_as_of(spark: SparkSession, root: str) -> int:
 def log_day_range(spark: SparkSession, root: str) -> tuple[int, int]:
     """Midnights (UTC, epoch seconds) of the first and latest logged days."""
     row = (read_table(spark, root, "play_log")
-           .agg(F.unix_seconds(F.min("log_date").cast("timestamp")).alias("lo"),
-                F.unix_seconds(F.max("log_date").cast("timestamp")).alias("hi"))
+           .agg(utc_midnight_seconds(F.min("log_date")).alias("lo"),
+                utc_midnight_seconds(F.max("log_date")).alias("hi"))
            .first())
     return int(row["lo"]), int(row["hi"])
 
