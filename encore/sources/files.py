@@ -91,15 +91,28 @@ def _quote(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
-def _json_records(content: pd.Series) -> pd.DataFrame:
-    import json
-    rows = []
-    for blob in content:
-        try:
-            rows.append(json.loads(blob.decode("utf-8")))
-        except (ValueError, UnicodeDecodeError):
-            rows.append(None)
-    return pd.DataFrame.from_records([r if isinstance(r, dict) else {} for r in rows])
+def json_track_decoder() -> Callable[[pd.Series], pd.DataFrame]:
+    """A decoder of one JSON record per file, for ``read_track_files(decode=...)``.
+
+    The returned function is self-contained (it imports what it needs), so
+    executors can run it without importing this package.
+    """
+    def decode(content: pd.Series) -> pd.DataFrame:
+        import json
+
+        import pandas
+        rows = []
+        for blob in content:
+            try:
+                record = json.loads(blob.decode("utf-8"))
+            except (ValueError, UnicodeDecodeError):
+                record = None
+            rows.append(record if isinstance(record, dict) else {})
+        keys = sorted(set().union(*rows)) if rows else []
+        # Object columns keep JSON null (None) apart from NaN.
+        return pandas.DataFrame({k: pandas.Series([r.get(k) for r in rows], dtype=object)
+                                 for k in keys}, index=range(len(rows)))
+    return decode
 
 
 def read_track_files(spark: SparkSession, root: str, file_glob: str = "*.json",
@@ -121,14 +134,19 @@ def read_track_files(spark: SparkSession, root: str, file_glob: str = "*.json",
                    .json(root))
         return records.where(F.col("track_id").isNotNull())
 
+    names = schema.fieldNames()
+
     def run(batches):
         for pdf in batches:
             out = decode(pdf["content"])
-            yield out.reindex(columns=schema.fieldNames())
+            for name in names:
+                if name not in out.columns:
+                    out[name] = None
+            if "track_id" in names:
+                out = out[out["track_id"].notna()]
+            yield out[names]
 
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", file_glob).load(root).select("content"))
     return files.mapInPandas(run, schema).where(F.col("track_id").isNotNull())
 
-
-json_track_decoder = _json_records

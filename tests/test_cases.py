@@ -214,3 +214,32 @@ def test_exact_similarity_hot_profiles_match_plain_counting(spark, metric):
     cols = ("user_id", "suggested_user_id", "common", "score")
     assert rows(hot, *cols) == rows(plain, *cols)
     assert len(rows(plain, *cols)) == 40 * 5
+
+
+def test_track_files_default_and_pluggable_decoder(spark, scratch):
+    import json
+    import os
+
+    from encore.sources.files import json_track_decoder, read_track_files
+    # Made-up track records, one per file, in nested folders, plus a file that is not a track.
+    base = {"title": "T", "artist_id": "AR1", "artist_mbid": "", "artist_name": "N",
+            "artist_location": "", "artist_latitude": float("nan"), "artist_longitude": 1.5,
+            "duration": 200.0, "year": 0, "loudness": -5.0, "tempo": 120.0,
+            "artist_familiarity": 0.5, "artist_hotttnesss": 0.4, "song_hotttnesss": None,
+            "artist_terms": ["rock", "pop"], "segments_pitches": [[0.1, 0.2], [0.3, 0.4]]}
+    for i, folder in enumerate(["a/b", "a/c"]):
+        os.makedirs(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, f"TR{i}.json"), "w") as f:
+            json.dump({**base, "track_id": f"TR{i}", "song_key": f"SO{i}"}, f)
+    with open(os.path.join(scratch, "a", "notes.json"), "w") as f:
+        f.write('{"listing": true}')
+    cols = ["track_id", "song_key", "artist_mbid", "artist_longitude", "year", "song_hotttnesss",
+            "artist_terms", "segments_pitches"]
+    plain = read_track_files(spark, scratch).select(*cols).orderBy("track_id").collect()
+    decoded = read_track_files(spark, scratch, decode=json_track_decoder()).select(*cols) \
+        .orderBy("track_id").collect()
+    assert [tuple(r) for r in plain] == [tuple(r) for r in decoded]
+    assert [r["track_id"] for r in plain] == ["TR0", "TR1"]
+    assert plain[0]["artist_terms"] == ["rock", "pop"] and plain[0]["artist_mbid"] == ""
+    nan = read_track_files(spark, scratch).select("artist_latitude").first()[0]
+    assert nan != nan
