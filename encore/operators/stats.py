@@ -63,3 +63,16 @@ def artist_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
         F.sum("_plays").alias("plays"),
         F.count_distinct("user_id").alias("listeners"),
         F.count_distinct("song_id").alias("songs"))
+
+
+def lapsed_listeners(plays: DataFrame, as_of: int, lookback: int, quiet: int) -> DataFrame:
+    """Users with plays in ``[as_of - lookback, as_of]`` but none in its last ``quiet`` seconds.
+
+    One aggregate per user over the window: the latest play decides the
+    lapse, so no anti-join is needed.
+    """
+    window = plays.where(F.col("req_time").between(as_of - lookback, as_of))
+    per_user = window.groupBy("user_id").agg(
+        F.max("req_time").alias("last_req_time"), F.count("*").alias("plays"),
+        F.count_distinct("song_id").alias("songs"))
+    return per_user.where(F.col("last_req_time") < as_of - quiet)

@@ -49,3 +49,17 @@ def recent_songs(plays: DataFrame, as_of: int, k: int = TOP_K) -> DataFrame:
     before = plays.where(F.col("req_time") < as_of)
     return (top_k_per_group(before, ["user_id"], [F.desc("req_time"), F.asc("song_id")], k)
             .select("user_id", "rank", "req_time", "song_id"))
+
+
+def song_discovery_daily(plays: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per UTC day, the k songs that gained the most first-time listeners.
+
+    A user discovers a song on the day of their first play of it.  First
+    plays are one aggregate per (user, song) with partial aggregation, so a
+    hot song or user is combined map-side before the shuffle.
+    """
+    firsts = plays.groupBy("user_id", "song_id").agg(F.min("req_time").alias("_first"))
+    per_day = (firsts.groupBy(utc_day_of_seconds(F.col("_first")).alias("day"), "song_id")
+               .agg(F.count("*").alias("new_listeners")))
+    return (top_k_per_group(per_day, ["day"], [F.desc("new_listeners"), F.asc("song_id")], k)
+            .select("day", "rank", "song_id", "new_listeners"))

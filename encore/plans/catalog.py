@@ -238,3 +238,34 @@ def song_listener_reach(spark: SparkSession, root: str) -> DataFrame:
 SONG_LISTENER_REACH_SQL = """
 SELECT song_id, count(DISTINCT user_id) AS listeners, count(*) AS plays
 FROM play_log WHERE song_id IS NOT NULL GROUP BY 1"""
+
+
+def song_discovery_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, the ten songs with the most first-time listeners over the whole log."""
+    return trending.song_discovery_daily(_plays(spark, root))
+
+
+SONG_DISCOVERY_DAILY_SQL = """
+WITH f AS (SELECT user_id, song_id, min(req_time) AS t FROM play_log
+           WHERE song_id IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT CAST(make_timestamp(t * 1000000) AS DATE) AS day, song_id,
+             count(*) AS new_listeners FROM f GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY new_listeners DESC, song_id)
+        AS rank FROM d)
+SELECT day, rank, song_id, new_listeners FROM r WHERE rank <= 10"""
+
+
+def lapsed_listeners(spark: SparkSession, root: str, as_of: int | None = None,
+                     lookback: int = 3_024_000, quiet: int = 604_800) -> DataFrame:
+    """Users who played in the five-week window but not in its last week, for re-engagement."""
+    as_of = dataset_as_of(spark, root) if as_of is None else as_of
+    return stats.lapsed_listeners(_plays(spark, root), as_of, lookback, quiet)
+
+
+LAPSED_LISTENERS_SQL = "WITH " + PARAMS_SQL + """
+SELECT p.user_id, max(p.req_time) AS last_req_time, count(*) AS plays,
+       count(DISTINCT p.song_id) AS songs
+FROM play_log p, params
+WHERE p.song_id IS NOT NULL AND p.req_time BETWEEN params.as_of - 3024000 AND params.as_of
+GROUP BY p.user_id
+HAVING max(p.req_time) < max(params.as_of) - 604800"""
