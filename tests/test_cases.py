@@ -243,3 +243,20 @@ def test_track_files_default_and_pluggable_decoder(spark, scratch):
     assert plain[0]["artist_terms"] == ["rock", "pop"] and plain[0]["artist_mbid"] == ""
     nan = read_track_files(spark, scratch).select("artist_latitude").first()[0]
     assert nan != nan
+
+
+def test_symmetric_ties_from_rounding_keep_the_lower_id(spark):
+    # Made-up plays: everyone shares hot song 1 and nothing else.  For user 100
+    # (200 songs), users 9 and 20 (100 songs) score 1/300 and user 5 (150 songs)
+    # scores 1/350; both round to 0.003, so the lower id, 5, ranks first.
+    sizes = {100: 200, 9: 100, 20: 100, 5: 150}
+    data = [(1, u, 1) for u in sizes]
+    data += [(1, u, u * 1000 + j) for u, n in sizes.items() for j in range(n - 1)]
+    df = spark.createDataFrame(data, "req_time long, user_id long, song_id long")
+    plain = similarity.exact_user_similarity(df, "symmetric", k=1, hot_songs=0,
+                                             hot_min_listeners=10**9)
+    hot = similarity.exact_user_similarity(df, "symmetric", k=1, hot_songs=1,
+                                           hot_min_listeners=2)
+    cols = ("user_id", "suggested_user_id", "common", "score")
+    assert rows(hot, *cols) == rows(plain, *cols)
+    assert [r for r in rows(plain, *cols) if r[0] == 100] == [(100, 5, 1, 0.003)]
