@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from encore.llm import chat_format, language_id, packing
 from encore.llm.decontamination import mark_passages
 from encore.llm.hash_ring import assign_shards
+from encore.llm.ngram_join import similar_documents as join_similar
+from encore.llm.span_dedup import repeated_bytes
 from encore.llm.url_templates import judge_urls
 from encore.llm.word_tokens import read_tokenizer
 from encore.tables import read_table
@@ -68,6 +70,19 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
                     F.lit(None).cast("int").alias("grown_shard")))
 
 
+def repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many bytes lie in strings of 400 bytes that repeat, and a digest of the rest."""
+    cut = repeated_bytes(read_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of near copies (five-word shingles, Jaccard at least 0.8)."""
+    return join_similar(read_table(spark, root, "documents"))
+
+
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's verdict by URL rules and path templates."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
