@@ -18,6 +18,7 @@ from encore.llm.hash_ring import assign_shards
 from encore.llm.ngram_join import similar_documents as join_similar
 from encore.llm.span_dedup import repeated_bytes
 from encore.llm.url_templates import judge_urls
+from encore.llm.vector_dedup import similar_vectors as find_similar_vectors
 from encore.llm.word_tokens import read_tokenizer
 from encore.tables import read_table
 
@@ -83,6 +84,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return join_similar(read_table(spark, root, "documents"))
 
 
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's links and component of near copies (same label, cosine at least 0.98)."""
+    return find_similar_vectors(read_table(spark, root, "embeddings"))
+
+
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's verdict by URL rules and path templates."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
