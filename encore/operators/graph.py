@@ -8,17 +8,15 @@ numbers per round (changed labels, dangling mass, largest change).
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from encore.session import checkpoint_root
 
-def _undirected(follows: DataFrame) -> DataFrame:
-    pairs = follows.select("user_id", "follows_id").where(F.col("user_id") != F.col("follows_id"))
-    return (pairs.select(F.col("user_id").alias("src"), F.col("follows_id").alias("dst"))
-            .unionByName(pairs.select(F.col("follows_id").alias("src"),
-                                      F.col("user_id").alias("dst")))
-            .distinct())
+# Nodes that a task connects in memory before it passes them on.
+FOREST_NODES = 500_000
 
 
 def _nodes(follows: DataFrame) -> DataFrame:
@@ -26,37 +24,97 @@ def _nodes(follows: DataFrame) -> DataFrame:
             .unionByName(follows.select(F.col("follows_id").alias("node"))).distinct())
 
 
-def connected_components(follows: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(user_id, component_id)``: the smallest id reachable ignoring direction.
+def _forest(edges: DataFrame) -> DataFrame:
+    """Each task's edges as stars around the smallest node of what they connect.
 
-    Each round takes the minimum label over a node's neighbours, then jumps
-    each label to its own label (pointer jumping), which roughly halves the
-    remaining distance per round.  Stops when no label changes.  A round
-    reads the previous labels several times, so each round is checkpointed:
-    the next round's plan starts from the checkpoint files.
+    Has the same components with at most one edge per node and task.
     """
-    checkpoint_root(follows.sparkSession)
-    edges = _undirected(follows).persist()
-    labels = _nodes(follows).select("node", F.col("node").alias("label")).persist()
-    for _ in range(max_rounds):
-        via_edges = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                     .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nl")))
-        stepped = (labels.join(via_edges, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        stepped = stepped.persist()
-        jumped = (stepped.join(stepped.select(F.col("node").alias("label"),
-                                              F.col("label").alias("_ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        nxt = jumped.checkpoint(eager=True)
-        # A full aggregate, so every partition of the new labels is materialized.
-        changed = (nxt.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .agg(F.sum((F.col("label") != F.col("_old")).cast("int"))).first()[0] or 0)
-        labels.unpersist()
-        stepped.unpersist()
-        labels = nxt
-        if changed == 0:
+    kind = edges.schema["u"].dataType
+
+    def run(batches):
+        root: dict = {}
+
+        def find(x):
+            top = x
+            while root.setdefault(top, top) != top:
+                top = root[top]
+            while root[x] != top:
+                root[x], x = top, root[x]
+            return top
+
+        def stars():
+            pairs = [(x, find(x)) for x in list(root)]
+            pairs = [(x, top) for x, top in pairs if x != top]
+            root.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in pairs], arrow), pa.array([t for _, t in pairs], arrow)],
+                names=["u", "v"])
+
+        for batch in batches:
+            for x, y in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                x, y = find(x), find(y)
+                if x != y:
+                    root[max(x, y)] = min(x, y)
+            if len(root) > FOREST_NODES:
+                yield stars()
+        yield stars()
+
+    arrow = to_arrow_type(kind)
+    return edges.select("u", "v").mapInArrow(run, edges.select("u", "v").schema)
+
+
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """Link each node's neighbours to the smallest of them and the node itself.
+
+    ``edges`` are ``(u, v)`` with ``u > v``.  The large step sees all
+    neighbours and moves the larger ones; the small step sees and moves the
+    smaller ones.
+    """
+    if large:
+        edges = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    # The minima are stored, so that both sides of the join are shuffled from
+    # storage and a node with very many neighbours can be split.
+    least = (edges.groupBy("u").agg(F.min("v").alias("m"))
+             .select(F.col("u").alias("_u"), F.least("u", "m").alias("m")).checkpoint())
+    joined = edges.join(least, F.col("u") == F.col("_u"))
+    if large:
+        moved = joined.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    else:
+        moved = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
+            least.select(F.col("_u").alias("u"), F.col("m").alias("v")))
+    return moved.where("u != v").distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of every node of the edges ``(u, v)``: the smallest node reachable.
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until
+    every edge leads to its component's smallest node, which takes a number
+    of rounds logarithmic in the size of the largest component.  There is no
+    limit on rounds.  Edges with a null end and self-loops link nothing.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("u", "v").where("u != v")
+    edges = _forest(edges).distinct().checkpoint()
+    while True:
+        large = _star(edges, large=True).checkpoint()
+        small = _star(large, large=False).checkpoint()
+        # Done when no node is both an end and a centre and each has one centre.
+        centres = small.select(F.col("v").alias("u")).distinct()
+        chained = small.join(centres, "u", "left_semi").limit(1).count()
+        if not chained and small.groupBy("u").count().where("count > 1").limit(1).count() == 0:
             break
-    return labels.select(F.col("node").alias("user_id"), F.col("label").alias("component_id"))
+        edges = small
+    return (small.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            .unionByName(small.select(F.col("v").alias("node"), F.col("v").alias("component"))
+                         .distinct()))
+
+
+def connected_components(follows: DataFrame) -> DataFrame:
+    """``(user_id, component_id)``: the smallest id reachable ignoring direction."""
+    labels = component_labels(follows.select(F.col("user_id").alias("u"), F.col("follows_id").alias("v")))
+    return (_nodes(follows).join(labels, "node", "left")
+            .select(F.col("node").alias("user_id"), F.coalesce("component", "node").alias("component_id")))
 
 
 def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
