@@ -160,18 +160,17 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         own = (row["block"] << 16) + np.arange(len(found))
         return found >> 1 == own, (found & 1).astype(bool)
 
-    def covers(row: dict, block: Block, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, ex.Items]:
-        at = block.cover(first)
+    def covers(block: Block) -> tuple[np.ndarray, np.ndarray, ex.Items]:
+        at = block.cover(np.ones(len(block.sizes), bool))
         keys = string_keys(block.body, length - PERIOD + 1, at)
         return at, keys, ex.Items(keys, cover_bits, exact=False)
 
     def ask_covers(row: dict) -> list[dict]:
-        block = Block(row, length)
-        items = covers(row, block, copies(row, block)[0])[2]
+        items = covers(Block(row, length))[2]
         return items.rows(row["block"], np.minimum(items.counts, 2).astype(np.uint8))
 
     def suffixes(row: dict, block: Block, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, ex.Items]:
-        at, keys, items = covers(row, block, first)
+        at, keys, items = covers(block)
         repeated = at[ex.read_answers(row["covers"], "u1")[items.find(keys)] > 1]
         at = block.near(repeated, first)
         keys = string_keys(block.body, length, at)
@@ -183,7 +182,7 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return items.rows(row["block"], np.minimum(items.counts, 2).astype(np.uint8))
 
     copied = ex.exchange(blocks, ask_texts, _first_and_more, True, "<i8", "<i8", "copies")
-    ranked = ex.exchange(ex.with_answers(blocks, copies=copied), ask_covers, _count, False, "u1", "u1", "covers")
+    ranked = ex.exchange(blocks, ask_covers, _count, False, "u1", "u1", "covers")
     known = ex.with_answers(blocks, copies=copied, covers=ranked)
     repeats = ex.exchange(known, ask_suffixes, _count, True, "u1", "u1", "suffixes")
 
