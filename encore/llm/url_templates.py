@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.exchange import stored
+
 # Segments of a path that take part in its template; deeper ones count as one.
 DEPTH = 4
 
@@ -79,6 +81,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     tree = (base.groupBy("_host", *levels)
             .agg(F.count("*").alias("n"), F.count("_rule").alias("labelled"),
                  F.count(F.when(F.col("_rule.verdict") == "block", 1)).alias("blocked")))
+    tree = stored(tree, "url-tree")
     for d, level in enumerate(levels):
         parent = ["_host", *[f"_t{i}" for i in range(d)]]
         values = (tree.groupBy(*parent, level).agg(F.count("*").alias("_rows"))
@@ -86,6 +89,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
         tree = _join_tree(tree, values, parent).withColumn(
             f"_t{d}", F.when(F.col(level).isNotNull() & (F.col("_values") > variable_above),
                              F.lit("*")).otherwise(F.col(level))).drop("_values")
+        tree = stored(tree, "url-tree")  # each level reads the one above more than once
 
     # Shares by first segment, where sites part into sections.
     sections = (tree.groupBy("_host", "_t0")
@@ -101,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     template = F.concat(F.col("_host"), *[
         F.coalesce(F.concat(F.lit("/"), branch if d == 0 else F.col(f"_t{d}")), F.lit(""))
         for d in range(DEPTH)])
-    tree = tree.withColumn("template", template)
+    tree = stored(tree.withColumn("template", template), "url-templates")
     judged = (tree.groupBy("template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
               .select("template", ((F.col("b") + prior / 2) / (F.col("l") + prior) >= reject_at)
                       .alias("_reject")))
