@@ -13,8 +13,6 @@ from dataclasses import dataclass, field
 import numpy as np
 
 BATCH = 512
-# Nodes that a query expands per step.
-_WIDTH = 2
 
 
 @dataclass
@@ -107,7 +105,7 @@ class SmallWorld:
             if not len(rows):
                 break
             # The nearest nodes of the beam that haven't been expanded.
-            pick = np.argsort(~open_[rows], axis=1, kind="stable")[:, :_WIDTH]
+            pick = np.argsort(~open_[rows], axis=1, kind="stable")[:, :max(2, beam // 16)]
             nodes = np.where(np.take_along_axis(open_[rows], pick, 1), np.take_along_axis(ids[rows], pick, 1), -1)
             open_[rows[:, None], pick] = False
             new = np.where(nodes[:, :, None] >= 0, table[nodes], -1).reshape(len(rows), -1).astype(np.int64)
@@ -129,7 +127,10 @@ class SmallWorld:
         for start in range(0, len(queries), BATCH):
             rows, width = np.arange(start, min(start + BATCH, len(queries))), min(beam, len(self.vectors))
             while len(rows):
-                ids, sims = self.search(queries[rows], width)
+                # Wide beams take more memory per query, so fewer queries go together.
+                part = max(8, BATCH * 32 // max(width, 32))
+                results = [self.search(queries[rows[i:i + part]], width) for i in range(0, len(rows), part)]
+                ids, sims = (np.concatenate(x) for x in zip(*results))
                 near = (ids >= 0) & (sims >= least)
                 full = near.all(1) & (width < len(self.vectors))
                 q, k = np.nonzero(near & ~full[:, None])
