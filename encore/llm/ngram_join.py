@@ -56,8 +56,14 @@ def shingle_sets(body: bytes, sizes: list[int], words: int) -> list[np.ndarray]:
     if not len(starts):
         return [np.zeros(0, np.uint64)] * len(sizes)
     lengths = np.diff(np.append(starts, len(texts)))
-    within = np.arange(starts[0], len(texts)) - np.repeat(starts, lengths)
-    word = _mixed(np.add.reduceat(_LETTERS[texts[starts[0]:]] * _PLACES[within & 4095], starts - starts[0]))
+    # Each letter's place in its word; in place, as these are the largest arrays of all.
+    within = np.arange(starts[0], len(texts), dtype=np.int32)
+    within -= np.repeat(starts.astype(np.int32), lengths)
+    within &= 4095
+    letters = _LETTERS[texts[starts[0]:]]
+    letters *= _PLACES[within]
+    word = _mixed(np.add.reduceat(letters, starts - starts[0]))
+    del letters, within, space
     run = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for k in range(words):
         run += word[k:k + len(run)] * _PLACES[k]

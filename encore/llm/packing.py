@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from encore.llm.word_tokens import ID_BYTES, shared_encoder
+from encore.llm.word_tokens import ID_BYTES, WordEncoder
 
 PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -109,7 +109,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, key: str =
              for row, start, n, ids, seq, offset in rows], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer_json)
+        encoder = WordEncoder(tokenizer_json)
         filler = SequenceFiller(TaskContext.get().partitionId() << 36, capacity)
         ready: list[tuple] = []
         for batch in batches:

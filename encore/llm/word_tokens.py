@@ -1,4 +1,4 @@
-"""Token ids of whole texts, encoding every distinct word once per worker.
+"""Token ids of whole texts, encoding every distinct word once per task.
 
 The tokenizer treats white space as a boundary: no token spans it, and what
 stands on one side never changes the ids on the other.  A text's ids are
@@ -28,7 +28,7 @@ class WordEncoder(dict):
     ``max_words`` bounds the memory: a full table is emptied and refilled.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 700_000):
+    def __init__(self, tokenizer_json: str, max_words: int = 500_000):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._model = self._tokenizer.model
@@ -68,18 +68,6 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, parts))
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
-
-
-def shared_encoder(tokenizer_json: str) -> WordEncoder:
-    """The worker's encoder for this tokenizer, kept between tasks."""
-    key = hash(tokenizer_json)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(tokenizer_json)
-    return _ENCODERS[key]
-
-
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's content, which tasks get with their code."""
     with open(path, encoding="utf-8") as file:
