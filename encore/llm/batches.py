@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import ctypes.util
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +13,29 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on between tasks, and what an earlier task freed
+    would otherwise count against the executor while later tasks run.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(ctypes.util.find_library("c")), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run`` for ``mapInArrow``, giving memory back when a task ends."""
+    @wraps(run)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            give_back_memory()
+    return wrapped
+
+
 def append_columns(df: DataFrame, reads: list[str], schema: str,
                    start: Callable[[], Callable[..., list]]) -> DataFrame:
     """``df`` plus the columns named in ``schema``, computed per Arrow batch.
@@ -39,4 +65,4 @@ def append_columns(df: DataFrame, reads: list[str], schema: str,
 
     source = df.select(*[df[f"`{n}`"] for n in names],
                        *[df[f"`{c}`"].alias(f"_in{i}") for i, c in enumerate(reads)])
-    return source.mapInArrow(run, T.StructType([*kept, *added]))
+    return source.mapInArrow(tidy(run), T.StructType([*kept, *added]))

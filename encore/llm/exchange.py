@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from encore.llm.batches import tidy
 from encore.session import fresh_dir
 
 BLOCK_BYTES = 4 << 20
@@ -80,7 +81,7 @@ def text_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:
         if keys:
             yield row()
 
-    return stored(docs.select(key, text).mapInArrow(run, schema), "text-blocks")
+    return stored(docs.select(key, text).mapInArrow(tidy(run), schema), "text-blocks")
 
 
 def unpack(body: bytes) -> bytes:
@@ -154,7 +155,7 @@ def exchange(blocks: DataFrame, ask: Callable[[dict], list[dict]], combine: Call
         return pa.table({"block": table["block"], "bucket": table["bucket"],
                          "answer": pa.array([zstandard.compress(p.tobytes(), 1) for p in parts], pa.binary())})
 
-    answers = (blocks.mapInArrow(send, ASKED).groupBy("bucket")
+    answers = (blocks.mapInArrow(tidy(send), ASKED).groupBy("bucket")
                .applyInArrow(answer, "block long, bucket long, answer binary"))
     return stored(answers, purpose)
 

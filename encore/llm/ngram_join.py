@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from encore.llm.batches import tidy
 from encore.llm import exchange as ex
 from encore.llm.shingle_trie import SetTrie, linked
 from encore.operators.graph import component_labels
@@ -134,7 +135,7 @@ def _ordered_sets(blocks: DataFrame, key: str, words: int, percent: int) -> Data
                     out["firsts"].append(firsts)
                 yield pa.RecordBatch.from_pylist([out], schema=arrow)
 
-    return ex.stored(ex.with_answers(blocks, seen=counts).mapInArrow(order, schema), "ngram-sets")
+    return ex.stored(ex.with_answers(blocks, seen=counts).mapInArrow(tidy(order), schema), "ngram-sets")
 
 
 def _clusters(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -191,7 +192,7 @@ def _clusters(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
                     names=["u", "v", "equal"])
 
     found = ex.stored(ex.with_answers(sets, same=same, tied=tied)
-                      .mapInArrow(edges, "u long, v long, equal boolean"), "ngram-ties")
+                      .mapInArrow(tidy(edges), "u long, v long, equal boolean"), "ngram-ties")
     return found.where("equal").select("u", "v"), found.where("not equal").select("u", "v")
 
 

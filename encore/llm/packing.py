@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from encore.llm.batches import tidy
 from encore.llm.word_tokens import ID_BYTES, WordEncoder
 
 PIECE = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -128,4 +129,4 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, key: str =
         if ready:
             yield table(ready)
 
-    return docs.select(key, text).mapInArrow(run, schema)
+    return docs.select(key, text).mapInArrow(tidy(run), schema)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from encore.llm.batches import tidy
 from encore.llm import exchange as ex
 
 # Every distance modulo 133 is a difference of two of these residues.
@@ -214,4 +215,4 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                  "removed": [{"start": s, "stop": e} for s, e in zip(edges[::2], edges[1::2])]})
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow)
 
-    return ex.with_answers(blocks, copies=copied, covers=ranked, suffixes=repeats).mapInArrow(cut, schema)
+    return ex.with_answers(blocks, copies=copied, covers=ranked, suffixes=repeats).mapInArrow(tidy(cut), schema)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.batches import tidy
 from encore.llm import exchange as ex
 from encore.llm.hnsw import BATCH, SmallWorld, audited_beam
 from encore.operators.graph import component_labels
@@ -113,7 +114,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     asking = index.select("label", "dim", F.col("nodes").alias("asked_nodes"), F.col("vectors").alias("asked"))
     found = ex.stored(index.join(asking, ["label", "dim"])
                       .select("dim", "nodes", "counts", "vectors", "graph", "entry", "asked_nodes", "asked")
-                      .mapInArrow(query, "u long, v long, links long"), "vector-links")
+                      .mapInArrow(tidy(query), "u long, v long, links long"), "vector-links")
     labels = component_labels(found.where("v is not null").select("u", "v"))
     linked = (found.where("v is null").groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
               .join(nodes.select("node", "copies"), "node").join(labels, "node", "left")
