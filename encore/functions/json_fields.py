@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.schemas import PROFILE_JSON, SONG_DETAILS_JSON
 
@@ -19,9 +20,20 @@ def _as_col(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _only_object(document: Column, schema: T.DataType | str) -> Column:
+    """The document's object; NULL unless the text is exactly one valid JSON object.
+
+    Read as the only item of a list, so that text after the object is an error.
+    """
+    kind = schema if isinstance(schema, T.DataType) else T.DataType.fromDDL(schema)
+    items = F.from_json(F.concat(F.lit("["), document, F.lit("]")), T.ArrayType(kind),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def profile_fields(profile: Column | str) -> Column:
     """Struct ``(name, location, key)`` of a user profile document."""
-    return F.from_json(_as_col(profile), PROFILE_JSON, {"mode": "PERMISSIVE"})
+    return _only_object(_as_col(profile), PROFILE_JSON)
 
 
 def year_from_text(year: Column | str) -> Column:
@@ -33,7 +45,7 @@ def year_from_text(year: Column | str) -> Column:
 
 def song_detail_fields(details: Column | str) -> Column:
     """Struct ``(title, artist_id, artist_name, year, duration)`` of a detail document."""
-    d = F.from_json(_as_col(details), SONG_DETAILS_JSON, {"mode": "PERMISSIVE"})
+    d = _only_object(_as_col(details), SONG_DETAILS_JSON)
     return F.struct(
         d["title"].alias("title"),
         d["artist_id"].alias("artist_id"),

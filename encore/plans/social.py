@@ -241,17 +241,19 @@ SELECT user_id, suggested_user_id, shared FROM ov"""
 
 
 def user_relevance(spark: SparkSession, root: str, as_of: int | None = None,
-                   output: str | None = None) -> DataFrame:
+                   output: str | None = None, users: DataFrame | None = None) -> DataFrame:
     """Friend candidates scored by shared top-listened songs; 25 best per active user.
 
-    The run is appended to a relevance history partitioned by ``computed_at``.
+    The run is appended to a relevance history partitioned by ``computed_at``,
+    and only this run's rows are returned.  ``users`` (``user_id``) limits the
+    run to users to score anew.
     """
     as_of = _as_of(spark, root, as_of)
     scores = similarity.user_relevance(
-        window_plays(read_table(spark, root, "play_log"), as_of), as_of)
+        window_plays(read_table(spark, root, "play_log"), as_of), as_of, users)
     path = replace_partitions(scores, output or fresh_dir(spark, "relevance"), ["computed_at"])
-    return spark.read.parquet(path).select(
-        "user_id", "computed_at", "suggested_user_id", "relevance_score")
+    return (spark.read.schema(scores.schema).parquet(path).where(F.col("computed_at") == as_of)
+            .select("user_id", "computed_at", "suggested_user_id", "relevance_score"))
 
 
 _RELEVANCE_TAIL_SQL = """,
@@ -391,8 +393,8 @@ def user_relevance_daily_runs(spark: SparkSession, root: str, as_of: int | None
         lambda r: (t >= r - FIVE_WEEKS) & (t <= r))))
     scores = similarity.user_relevance(tagged, by=["computed_at"])
     path = replace_partitions(scores, output or fresh_dir(spark, "relevance"), ["computed_at"])
-    return spark.read.parquet(path).select(
-        "user_id", "computed_at", "suggested_user_id", "relevance_score")
+    return (spark.read.schema(scores.schema).parquet(path).where(F.col("computed_at").isin(runs))
+            .select("user_id", "computed_at", "suggested_user_id", "relevance_score"))
 
 
 USER_RELEVANCE_DAILY_RUNS_SQL = "WITH " + PARAMS_SQL + """,

@@ -59,9 +59,10 @@ def read_encoded_csv(spark: SparkSession, path: str, schema: str | T.StructType)
     """Headerless comma-separated files with a declared schema (no inference).
 
     A field that does not fit its type (say a non-integer id) becomes NULL
-    instead of failing the job.
+    instead of failing the job.  A quote inside a quoted field is doubled.
     """
     return (spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE")
+            .option("escape", '"')
             .csv(path))
 
 
