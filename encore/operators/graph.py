@@ -128,7 +128,7 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     rows for dangling nodes (Langville and Meyer, 2006), so rounds need no
     global sum of dangling rank: each round is one join and one aggregate,
     and only every ``check_every`` rounds one number (the largest relative
-    change) reaches the driver.  Stops below ``tol``.
+    change) reaches the driver.  Stops below ``tol``; raises when ``max_rounds`` don't get there.
     """
     checkpoint_root(follows.sparkSession)
     edges = (follows.select(F.col("user_id").alias("src"), F.col("follows_id").alias("dst"))
@@ -153,7 +153,9 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
         delta = (nxt.join(x.withColumnRenamed("x", "_prev"), "node")
                  .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x"))).first()[0])
         x = nxt
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_rounds} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("user_id"), (F.col("x") / F.lit(total)).alias("rank"))
