@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,12 @@ LOG_FILE_SUFFIX = "-usersonglog.txt"
 _LOG_FILE_NAME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})-usersonglog\.txt$"
 
 
+def log_file_days(lines: DataFrame) -> set[date]:
+    """The days whose log files ``lines`` reads, also those of empty files."""
+    names = (re.match(_LOG_FILE_NAME, path.rpartition("/")[2]) for path in lines.inputFiles())
+    return {date.fromisoformat(name[1]) for name in names if name}
+
+
 def read_play_log(spark: SparkSession, root: str, days: Iterable[str] | None = None) -> DataFrame:
     """Lines of the daily log files under ``root``: ``(log_date, value)``.
 

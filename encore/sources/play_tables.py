@@ -15,31 +15,34 @@ the highest song id of a key.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.sources.sinks import replace_partitions
+from encore.sources.sinks import replace_days
 
 
 def backfill_tables(play_log: DataFrame, path: str, days: Iterable[str] | None = None) -> str:
     """Write the chosen log days into the three tables under ``path``.
 
     Loading a day again replaces that day's partitions; other days stay.
+    Within a day each table is sorted by its key.
     """
+    if days is None:
+        loaded = {r[0] for r in play_log.select("log_date").distinct().collect()}
+    else:
+        loaded = {date.fromisoformat(str(d)) for d in days}
     rows = play_log.where(F.col("song_id").isNotNull())
     if days is not None:
-        rows = rows.where(F.col("log_date").isin([F.lit(d).cast("date") for d in days]))
+        rows = rows.where(F.col("log_date").isin(sorted(loaded)))
     by_time = rows.groupBy("log_date", "req_time", "user_id").agg(
         F.max("song_id").alias("song_id"))
-    replace_partitions(by_time.sortWithinPartitions("req_time", "user_id"),
-                       f"{path}/by_time", ["log_date"])
-    replace_partitions(by_time.select("log_date", "user_id", "req_time", "song_id")
-                       .sortWithinPartitions("user_id", "req_time"),
-                       f"{path}/by_user", ["log_date"])
+    replace_days(by_time, f"{path}/by_time", loaded, sort=["req_time", "user_id"])
+    replace_days(by_time.select("log_date", "user_id", "req_time", "song_id"),
+                 f"{path}/by_user", loaded, sort=["user_id", "req_time"])
     by_song = rows.select("log_date", "song_id", "req_time", "user_id").distinct()
-    replace_partitions(by_song.sortWithinPartitions("song_id", "req_time"),
-                       f"{path}/by_song", ["log_date"])
+    replace_days(by_song, f"{path}/by_song", loaded, sort=["song_id", "req_time", "user_id"])
     return path
 
 

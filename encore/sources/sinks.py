@@ -9,8 +9,10 @@ path the plan reads) or kept as partitions that a rerun replaces whole
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +50,49 @@ def write_new_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     return path
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                       sort: Sequence[str] = ()) -> str:
     """Write ``df`` replacing only the partitions it holds (dynamic overwrite).
 
     Rerunning a day or a run rewrites exactly that partition; other
-    partitions of the table stay as they are.
+    partitions of the table stay as they are.  With ``sort``, every partition
+    is split into ranges of these columns and its files are sorted by them,
+    so that readers can skip files and row groups by their key ranges.
     """
+    if sort:
+        layout = [*partition_by, *sort]
+        df = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     return path
 
 
+def _stored_days(df: DataFrame, path: str) -> set[date]:
+    """The ``log_date`` values with rows in the table at ``path``; none if there is no table."""
+    try:
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {r[0] for r in stored.select("log_date").distinct().collect()}
+
+
+def replace_days(df: DataFrame, path: str, days: Collection[date], sort: Sequence[str] = ()) -> str:
+    """Replace the given ``days`` of a table partitioned by ``log_date`` with those in ``df``.
+
+    A dynamic overwrite leaves a partition alone when the new rows hold none
+    of it.  Days that had rows and now have none are therefore overwritten
+    with an empty partition.
+    """
+    filled = {r[0] for r in df.select("log_date").distinct().collect()}
+    emptied = sorted((_stored_days(df, path) & set(days)) - filled)
+    replace_partitions(df, path, ["log_date"], sort)
+    for day in emptied:
+        df.drop("log_date").limit(0).write.mode("overwrite").parquet(f"{path}/log_date={day}")
+    return path
+
+
 def delimited_lines(df: DataFrame, columns: Sequence[str], sep: str = ",") -> DataFrame:
     """One text line per row: the columns in decimal/plain text joined by ``sep``.
 

@@ -1,12 +1,14 @@
 """Runs into the same table return their own rows; readers take back what writers wrote."""
 
 import os
+from glob import glob
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from encore.functions.json_fields import profile_fields
 from encore.operators.graph import connected_components
-from encore.plans import listening, social
+from encore.plans import ingest, listening, social
 from encore.plans.common import DAY, dataset_as_of
 from encore.sources.files import read_encoded_csv
 from encore.sources.sinks import write_delimited
@@ -53,3 +55,38 @@ def test_long_chain_is_one_component(spark):
     follows = spark.createDataFrame(list(zip(chain, chain[1:])) + [(500, 500)], "user_id long, follows_id long")
     labels = connected_components(follows.repartition(8, F.rand(1)))
     assert {(r["component_id"], r["count"]) for r in labels.groupBy("component_id").count().collect()} == {(0, 121), (500, 1)}
+
+
+def test_corrected_log_files_leave_nothing_stale(spark, scratch):
+    # Made-up log files: the second delivery corrects the first day and empties the second.
+    out = [f"{scratch}/{name}" for name in ("plays", "quarantine", "counts")]
+    deliveries = [{"2025-09-01": "1,2,3\nbroken\n", "2025-09-02": "4,5,6\n", "2025-09-03": "7,8,9\n"},
+                  {"2025-09-01": "1,2,3\n", "2025-09-02": ""}]
+    for i, files in enumerate(deliveries):
+        os.makedirs(f"{scratch}/logs{i}")
+        for day, text in files.items():
+            with open(f"{scratch}/logs{i}/{day}-usersonglog.txt", "w") as f:
+                f.write(text)
+        plays = ingest.ingest_daily_log_files(spark, f"{scratch}/logs{i}", *out)
+    assert sorted((str(r[0]), *r[1:]) for r in plays.collect()) == [("2025-09-01", 1, 2, 3), ("2025-09-03", 7, 8, 9)]
+    assert spark.read.parquet(out[1]).count() == 0
+    counts = spark.read.parquet(out[2]).select("log_date", "read_lines", "dropped_lines")
+    assert sorted((str(r[0]), *r[1:]) for r in counts.collect()) == [("2025-09-01", 1, 0), ("2025-09-03", 1, 0)]
+
+
+def test_nightly_pairs_rerun_of_one_night(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.01")
+    night = dataset_as_of(spark, root) - DAY
+    full = ingest.song_pairs_daily_upsert(spark, root, output=f"{scratch}/all").collect()
+    again = ingest.song_pairs_daily_upsert(spark, root, nights=[night], table=f"{scratch}/all").collect()
+    assert full and sorted(full) == sorted(again)
+
+
+def test_play_tables_are_sorted_by_their_key(spark, data_root, scratch):
+    ingest.backfill_play_tables(spark, os.path.join(data_root, "sf0.01"), output=scratch)
+    for table, key in (("by_time", "req_time"), ("by_user", "user_id"), ("by_song", "song_id")):
+        files = glob(f"{scratch}/{table}/log_date=*/*.parquet")
+        assert files
+        for file in files:
+            keys = pq.ParquetFile(file).read([key])[key].to_pylist()
+            assert keys == sorted(keys)
