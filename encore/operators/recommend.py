@@ -89,11 +89,16 @@ def latest_relevance(runs: DataFrame, as_of: int, lookback: int = FIVE_WEEKS) ->
                            ["user_id", "suggested_user_id"], ["computed_at", "relevance_score"])
 
 
-def recommend_friends(latest: DataFrame, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each user's k best candidates by latest score, with their names and places."""
-    best = top_k_per_group(latest.where(F.col("user_id") != F.col("suggested_user_id")),
+def best_candidates(latest: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's k best candidates by latest score, ties to the lower id; never the user."""
+    return top_k_per_group(latest.where(F.col("user_id") != F.col("suggested_user_id")),
                            ["user_id"],
                            [F.desc("relevance_score"), F.asc("suggested_user_id")], k)
+
+
+def recommend_friends(latest: DataFrame, users: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Each user's k best candidates by latest score, with their names and places."""
+    best = best_candidates(latest, k)
     names = users.select(F.col("user_id").alias("suggested_user_id"), "name", "location")
     return (best.join(names, "suggested_user_id", "left")
             .select("user_id", "rank", "suggested_user_id", "relevance_score", "name",

@@ -7,6 +7,7 @@ from encore.functions.parse import bad_play_reason, parse_play_value
 from encore.functions.scores import rounded_ratio
 from encore.operators import ids, listeners, pairs, recommend, similarity, trending
 from encore.operators.catalog import enrich_songs, local_artists
+from encore.operators.engagement import listening_sessions
 from encore.operators.expand import expand_play_counts
 from encore.operators.windows import filter_time_window
 from encore.sources.dimensions import load_song_details
@@ -260,3 +261,20 @@ def test_symmetric_ties_from_rounding_keep_the_lower_id(spark):
     cols = ("user_id", "suggested_user_id", "common", "score")
     assert rows(hot, *cols) == rows(plain, *cols)
     assert [r for r in rows(plain, *cols) if r[0] == 100] == [(100, 5, 1, 0.003)]
+
+
+def test_sessions_cross_midnight_and_keep_exact_gaps(spark):
+    # Made-up plays: user 1 pauses for exactly 30 minutes around midnight, then a second longer.
+    data = [(85_000, 1, 10), (85_000, 1, 11), (85_000, 1, 11), (86_800, 1, 10), (88_601, 1, 12), (5, 2, 10)]
+    plays = spark.createDataFrame(data, "req_time long, user_id long, song_id long")
+    got = sorted(tuple(r) for r in listening_sessions(plays).collect())
+    assert got == [(1, 85_000, 86_800, 1_800, 3, 2), (1, 88_601, 88_601, 0, 1, 1), (2, 5, 5, 0, 1, 1)]
+
+
+def test_shared_songs_with_many_parts(spark):
+    edges = spark.createDataFrame([(a, 99) for a in range(20)] + [(99, 3), (5, 77)], "user_id long, follows_id long")
+    songs = spark.createDataFrame([(u, u % 3, u) for u in [*range(20), 99]] + [(99, 1, 4)],
+                                  "user_id long, song_id long, n long")
+    got = rows(similarity.shared_songs(edges, songs, followers_per_part=2), "user_id", "follows_id", "song_id", "n", "n_b")
+    expected = [(a, 99, a % 3, a, 99 if a % 3 == 0 else 4) for a in range(20) if a % 3 < 2] + [(99, 3, 0, 99, 3)]
+    assert got == sorted(expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.json_fields import profile_fields
 from encore.operators.graph import connected_components
-from encore.plans import ingest, listening, social
+from encore.plans import engagement, ingest, listening, social
 from encore.plans.common import DAY, dataset_as_of
 from encore.sources.files import read_encoded_csv
 from encore.sources.sinks import write_delimited
@@ -90,3 +90,17 @@ def test_play_tables_are_sorted_by_their_key(spark, data_root, scratch):
         for file in files:
             keys = pq.ParquetFile(file).read([key])[key].to_pylist()
             assert keys == sorted(keys)
+
+
+def test_nightly_refresh_scores_only_the_day_and_replaces_its_run(spark, data_root, scratch):
+    root, history = os.path.join(data_root, "sf0.01"), f"{scratch}/history"
+    as_of = dataset_as_of(spark, root)
+    first = engagement.nightly_friend_refresh(spark, root, history=history).collect()
+    again = engagement.nightly_friend_refresh(spark, root, history=history).collect()
+    assert first and sorted(first) == sorted(again)
+    scored = {tuple(r) for r in spark.read.parquet(history).select("user_id", "computed_at").distinct().collect()}
+    last_day = spark.read.parquet(f"{root}/play_log.parquet").where(
+        F.col("log_date") == F.date_from_unix_date(F.lit(as_of // DAY - 1)))
+    assert {u for u, _ in scored} <= {r[0] for r in last_day.select("user_id").distinct().collect()}
+    assert {t for _, t in scored} == {as_of}
+    assert {as_of} < {r["computed_at"] for r in first}
