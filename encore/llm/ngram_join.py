@@ -36,6 +36,8 @@ _RNG = np.random.default_rng(11)
 _LETTERS = np.where(_SPACE, 0, _RNG.integers(1, 1 << 63, 256, np.uint64))[_LOWER]
 _PLACES = _RNG.integers(1, 1 << 63, 4096, np.uint64) | np.uint64(1)
 _COUNT_BITS = np.uint64(56)
+# Words that are hashed at a time.
+_WORDS = 1 << 16
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -56,15 +58,15 @@ def shingle_sets(body: bytes, sizes: list[int], words: int) -> list[np.ndarray]:
     starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
     if not len(starts):
         return [np.zeros(0, np.uint64)] * len(sizes)
-    lengths = np.diff(np.append(starts, len(texts)))
-    # Each letter's place in its word; in place, as these are the largest arrays of all.
-    within = np.arange(starts[0], len(texts), dtype=np.int32)
-    within -= np.repeat(starts.astype(np.int32), lengths)
-    within &= 4095
-    letters = _LETTERS[texts[starts[0]:]]
-    letters *= _PLACES[within]
-    word = _mixed(np.add.reduceat(letters, starts - starts[0]))
-    del letters, within, space
+    word = np.empty(len(starts), np.uint64)
+    # Some words at a time, as a number for each letter takes much more room than the text.
+    for a in range(0, len(starts), _WORDS):
+        own = starts[a:a + _WORDS]
+        stop = int(starts[a + _WORDS]) if a + _WORDS < len(starts) else len(texts)
+        within = np.arange(own[0], stop) - np.repeat(own, np.diff(np.append(own, stop)))
+        letters = _LETTERS[texts[own[0]:stop]] * _PLACES[within & 4095]
+        word[a:a + _WORDS] = np.add.reduceat(letters, own - own[0])
+    word = _mixed(word)
     run = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for k in range(words):
         run += word[k:k + len(run)] * _PLACES[k]
