@@ -25,6 +25,13 @@ PLAY_MESSAGES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Records of several topics, as recorded from a broker.
+TOPIC_RECORDS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("msg_partition", T.LongType()),
+    *PLAY_MESSAGES.fields[1:],
+])
+
 LOCATION_UPDATES = T.StructType([
     T.StructField("updated_at", T.LongType()),
     T.StructField("user_id", T.LongType()),

@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "play_log", "play_messages", "follows", "relevance_runs", "user_profiles",
     "user_key_ids", "song_key_ids", "song_details", "taste_triplets",
-    "track_records", "artist_places", "location_updates",
+    "track_records", "topic_records", "artist_places", "location_updates",
 )
 
 
