@@ -148,7 +148,7 @@ def test_separators_across_blocks(spark):
 
 def test_shards_are_even_and_stable(spark):
     docs = spark.range(5000).selectExpr("id as doc_id", "'x' as shard")
-    docs = docs.union(spark.createDataFrame([(None, "y")] * 40, docs.schema))
+    docs = docs.union(spark.createDataFrame([(None, "y")] * 40, "doc_id long, shard string"))
     first = assign_shards(docs, ["doc_id"], 16).collect()
     slots = defaultdict(list)
     for r in first:
