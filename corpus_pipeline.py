@@ -22,8 +22,13 @@ from encore.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """A number for each stored row, which tells rows with equal or null ids apart."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    """A number for each row, which tells rows with equal or null ids apart.
+
+    The numbers depend on how the input is split, which can change from one
+    read to the next, so they are written once with their rows, packed tightly
+    as they hold all texts.
+    """
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows", "zstd")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,16 +48,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut strings of 400 bytes that occur elsewhere; a document that loses everything goes.
 
-    A character that a cut would split goes with the cut.
+    A character that a cut would split goes with the cut.  The other columns
+    travel with their text as its key, so nothing has to be joined back.
     """
-    rows = _numbered(docs)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    rows = docs.select(F.struct(*others).alias("_row"), "text")
     text = F.try_validate_utf8(F.col("kept"))
     cut = repeated_bytes(rows, key="_row").where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
-    cut = cut.select("_row", F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept")), "�", ""))
+    cut = cut.select("_row.*", F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept")), "�", ""))
                      .alias("text"))
-    joined = rows.drop("text", "n_chars").join(cut, "_row").withColumn(
-        "n_chars", F.char_length("text").cast("long"))
-    return joined.select(*docs.columns)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -134,3 +134,27 @@ def test_pipeline_stages(spark, data_root):
         assert 0.5 * before < docs.count() <= before, name
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeated_spans])
+def test_stages_keep_rows_together_when_splits_change(spark, scratch, stage):
+    """The input is split otherwise when the result is read than when the stage began."""
+    rng = np.random.default_rng(5)
+    texts = {i: " ".join(words(rng, 100)) for i in range(240)}
+    rows = [(i, t, "xx", "made up", len(t)) for i, t in texts.items()]
+    rows += [(1000 + i, texts[i], "xx", "made up", len(texts[i])) for i in range(0, 240, 3)]
+    (spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+     .repartition(12, "doc_id").write.option("maxRecordsPerFile", 30).parquet(f"{scratch}/documents"))
+    docs = spark.read.parquet(f"{scratch}/documents")
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(setting, 6)
+        result = stage(spark, docs, scratch)
+        spark.conf.set(setting, 3)
+        got = result.collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(got) == (240 if stage is corpus_pipeline.drop_near_copies else 160)
+    assert len({r["text"] for r in got}) == len(got)
+    for r in got:
+        assert r["text"] == texts[r["doc_id"] % 1000]
