@@ -2,7 +2,8 @@
 
 Every host's paths form a tree of segments.  Variable segments become
 wildcards, which leaves few templates per host.  URLs that a rule decides
-label the templates.  Sibling branches whose shares of blocked URLs don't
+label the templates; sections without such URLs get wildcards of their own, so
+that no other section's labels decide them.  Sibling branches whose shares of blocked URLs don't
 differ significantly are merged, and a template is rejected when its smoothed
 share of blocked URLs is high.
 """
@@ -54,15 +55,17 @@ def _generalise(segment: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
-               variable_above: int = 50, prior: float = 2.0, reject_at: float = 0.8,
+               variable_share: float = 0.1, prior: float = 2.0, reject_at: float = 0.8,
                z: float = 2.0) -> DataFrame:
     """``pages`` plus ``host, path, rule, verdict, template``.
 
     ``verdict`` is the longest fitting rule's, else the template's: ``block``
     when its share of blocked URLs, smoothed by ``prior`` URLs of either kind,
-    is at least ``reject_at``, and ``allow`` otherwise.  A segment position
-    below the same parent with more than ``variable_above`` different values
-    is variable.  Branches merge when their shares differ by at most ``z``
+    is at least ``reject_at``, and ``allow`` otherwise.  Segments below the same
+    parent are variable when there are more than ``variable_share`` different
+    ones per URL, so a host's fixed sections stay apart however many it has.
+    First segments, and deeper ones with segments below them, are sections;
+    the others are pages, and variable pages share their labels.  Branches merge when their shares differ by at most ``z``
     standard errors from that of all branches together; a branch without any
     labelled URL stands alone and is allowed.  Null URLs and URLs without
     ``://`` have empty host and path and fit no rule.  Input columns with the
@@ -84,11 +87,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     tree = stored(tree, "url-tree")
     for d, level in enumerate(levels):
         parent = ["_host", *[f"_t{i}" for i in range(d)]]
-        values = (tree.groupBy(*parent, level).agg(F.count("*").alias("_rows"))
-                  .groupBy(*parent).agg(F.count(level).alias("_values")))
-        tree = _join_tree(tree, values, parent).withColumn(
-            f"_t{d}", F.when(F.col(level).isNotNull() & (F.col("_values") > variable_above),
-                             F.lit("*")).otherwise(F.col(level))).drop("_values")
+        below = F.col(levels[d + 1]) != "" if 0 < d < DEPTH - 1 else F.lit(d == 0)
+        tree = tree.withColumn("_section", F.coalesce(below, F.lit(False)))
+        values = (tree.where(F.col(level).isNotNull()).groupBy(*parent, "_section", level)
+                  .agg(F.sum("n").alias("_urls"), F.sum("labelled").alias("_known")))
+        shares = (values.groupBy(*parent, "_section")
+                  .agg((F.count("*") > variable_share * F.sum("_urls")).alias("_variable")))
+        tree = _join_tree(tree, values.drop("_urls"), [*parent, "_section", level])
+        tree = _join_tree(tree, shares, [*parent, "_section"])
+        # No segment of a path contains "?", so labelled URLs never come under that name.
+        variable, unknown = F.col(level).isNotNull() & F.col("_variable"), F.col("_section") & (F.col("_known") == 0)
+        tree = tree.withColumn(
+            f"_t{d}", F.when(variable & unknown, F.lit("?")).when(variable & F.lit(d > 0), F.lit("*"))
+            .otherwise(F.col(level))).drop("_section", "_known", "_variable")
         tree = stored(tree, "url-tree")  # each level reads the one above more than once
 
     # Shares by first segment, where sites part into sections.

@@ -70,3 +70,22 @@ def test_templates_reject_by_learned_shares(spark):
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     verdicts = judge_urls(pages, rules).groupBy(F.split("path", "/")[1].alias("s"), "verdict").count().collect()
     assert {(r["s"], r["verdict"]) for r in verdicts} == {("ads", "block"), ("news", "allow")}
+
+
+@pytest.mark.parametrize("sections", [5, 49, 60, 400])
+@pytest.mark.parametrize("pages", [1, 12])
+def test_sections_without_labels_are_allowed_on_hosts_of_any_size(spark, sections, pages):
+    rules = [("net/es/", "block"), ("net/shop/ads/", "block")]
+    urls = [f"http://s.net/{top}/{n}" for top in ("es", "shop/ads") for n in range(30)]
+    urls += [f"http://s.net/{top}part{'abcdefghij'[i % 10]}{i}/{n}"
+             for top in ("", "shop/") for i in range(sections) for n in range(pages)]
+    judged = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules)
+    got = {(r["known"], r["verdict"]) for r in
+           judged.select(F.col("rule").isNotNull().alias("known"), "verdict").distinct().collect()}
+    assert got == {(True, "block"), (False, "allow")}
+
+
+def test_named_pages_follow_their_section(spark):
+    urls = [f"http://s.net/ads/{x}{y}{z}" for x in "ab" for y in "cdefghij" for z in "klmnop"]
+    judged = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), [("net/ads/a", "block")])
+    assert {r[0] for r in judged.select("verdict").collect()} == {"block"}
