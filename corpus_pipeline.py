@@ -32,8 +32,15 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    judged = predict_languages(docs, fit_languages(docs))
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    Letters alone decide: a text stays whichever language it is in, also when
+    the documents' labels teach none.  The label ``und`` names no language.
+    """
+    model = fit_languages(docs.where(F.col("lang") != "und"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict_languages(docs, model)
     return judged.where(F.col("lang_pred") != "und").select(*docs.columns)
 
 

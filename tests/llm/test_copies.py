@@ -158,3 +158,12 @@ def test_stages_keep_rows_together_when_splits_change(spark, scratch, stage):
     assert len({r["text"] for r in got}) == len(got)
     for r in got:
         assert r["text"] == texts[r["doc_id"] % 1000]
+
+
+@pytest.mark.parametrize("labels", [[None], ["und"], ["und", "xx"], ["xx", None]])
+def test_texts_with_letters_stay_whatever_their_labels(spark, labels):
+    texts = ["a plain text", "été", "один текст", "another text", None, "", "12 !?"]
+    rows = [(i, t, labels[i % len(labels)]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.collect()) == rows[:4]
