@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import chat_format, language_id, packing
 from encore.llm.decontamination import mark_passages
+from encore.llm.fill_middle import fill_in_middle, restored_text
 from encore.llm.hash_ring import assign_shards
 from encore.llm.ngram_join import similar_documents as join_similar
 from encore.llm.span_dedup import repeated_bytes
@@ -105,3 +106,11 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.char_length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def filled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's cuts for filling in its middle, with digests of the result and the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, root, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
