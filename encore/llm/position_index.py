@@ -9,61 +9,36 @@ letters stand one position earlier.
 
 from __future__ import annotations
 
-import numpy as np
-
-# Letters after which a word's sets are no longer kept for the next word.
-_KEPT = 64
+from collections.abc import Iterator
 
 
 class PositionIndex:
-    """``words`` must be sorted, so that each starts from the sets of its predecessor."""
+    """Sets of words are integers; bit ``i`` stands for ``words[i]``."""
 
     def __init__(self, words: list[str]):
-        self.words = words
-        self.lengths = np.array([len(w) for w in words], np.int64)
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        place = np.arange(len(codes)) - np.repeat(self.starts, self.lengths)
-        cells, own = np.unique((place << 21) | codes, return_inverse=True)
-        # Row 0 is for letters that no word has at a position.
-        self._bits = np.zeros((len(cells) + 1, -(-len(words) // 64)), np.uint64)
-        word = np.repeat(np.arange(len(words)), self.lengths)
-        np.bitwise_or.at(self._bits, (own + 1, word >> 6), np.uint64(1) << (word & 63).astype(np.uint64))
-        self._here = own + 1
-        wanted = ((place - 1) << 21) | codes
-        found = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
-        self._earlier = np.where((place > 0) & (cells[found] == wanted), found + 1, 0)
-
-    def _members(self, bits: np.ndarray, length: int) -> list[int]:
-        if not bits.any():
-            return []
-        chosen = np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little"))
-        return chosen[self.lengths[chosen] == length].tolist()
-
-    def near(self, asked: np.ndarray):
-        """``(word, other)`` numbers: others with one letter replaced or left out, for each asked word."""
-        width = self._bits.shape[1]
-        everything, nothing = np.full(width, ~np.uint64(0)), np.zeros(width, np.uint64)
-        if len(self.words) % 64:
-            everything[-1] = (np.uint64(1) << np.uint64(len(self.words) % 64)) - np.uint64(1)
-        kept, before = [(everything, nothing, nothing)], ""
-        for number in np.flatnonzero(asked).tolist():
-            word = self.words[number]
-            depth = 0
-            for a, b in zip(word, before[:len(kept) - 1]):
-                if a != b:
-                    break
-                depth += 1
-            del kept[depth + 1:]
-            before = word
-            same, replaced, shorter = kept[depth]
-            start = int(self.starts[number])
-            for i in range(start + depth, start + len(word)):
-                here = self._bits[self._here[i]]
-                shorter = (shorter & self._bits[self._earlier[i]]) | same
-                replaced = (replaced & here) | (same & ~here)
-                same = same & here
-                if len(kept) <= _KEPT and len(kept) == i - start + 1:
-                    kept.append((same, replaced, shorter))
-            for other in self._members(replaced, len(word)) + self._members(shorter, len(word) - 1):
-                yield number, other
+        self._everything = (1 << len(words)) - 1
+        self._letters: list[dict[str, int]] = [{} for _ in range(max(map(len, words), default=0))]
+        self._lengths: dict[int, int] = {}
+        for i, word in enumerate(words):
+            bit = 1 << i
+            self._lengths[len(word)] = self._lengths.get(len(word), 0) | bit
+            for letters, letter in zip(self._letters, word):
+                letters[letter] = letters.get(letter, 0) | bit
+
+    def near(self, word: str) -> Iterator[int]:
+        """Numbers of the words that ``word`` becomes when one letter is replaced or left out.
+
+        ``word`` must not be longer than the longest indexed word.
+        """
+        same, replaced, shorter, earlier = self._everything, 0, 0, {}
+        for letters, letter in zip(self._letters, word):
+            here = letters.get(letter, 0)
+            equal = same & here
+            shorter = (shorter & earlier.get(letter, 0)) | same
+            replaced = (replaced & here) | (same ^ equal)
+            same, earlier = equal, letters
+        found = (replaced & self._lengths.get(len(word), 0)) | (shorter & self._lengths.get(len(word) - 1, 0))
+        while found:
+            least = found & -found
+            yield least.bit_length() - 1
+            found ^= least

@@ -10,8 +10,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +21,24 @@ from encore.llm.batches import tidy
 from encore.llm.exchange import stored
 from encore.llm.position_index import PositionIndex
 
-# Latin letters, by the blocks that hold them.
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+# Latin letters in lower case, and those beyond A-Z in either.
+LETTERS = "[a-zÀ-ÿ]"
 
-# Distinct words that a task counts before it passes them on, and words per index.
-_COUNTED, _INDEXED = 400_000, 1 << 14
+# Distinct words that a task counts, and pairs that it finds, before it passes them on.
+_COUNTED, _PAIRS = 400_000, 1 << 16
 
 
 def word_counts(docs: DataFrame, text: str = "text", min_letters: int = 7) -> DataFrame:
     """``(word, n)``: how often each run of at least ``min_letters`` letters occurs, A-Z in lower case."""
-    pattern = re.compile(LETTERS)
+    pattern = re.compile(f"{LETTERS}{{{min_letters},}}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
 
         def counted() -> pa.RecordBatch:
-            words = [w for w in seen if len(w) >= min_letters]
-            counts = [seen[w] for w in words]
+            words, counts = pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts, pa.int64())],
-                                              names=["word", "n"])
+            return pa.RecordBatch.from_arrays([words, counts], names=["word", "n"])
 
         for batch in batches:
             for value in batch.column(0):
@@ -65,49 +64,31 @@ def _halves(words: DataFrame) -> DataFrame:
         .select("size", "_h.first", "_h.half", "word", "n"))
 
 
-def _pairs_of(rows: list[tuple]) -> Iterator[tuple]:
-    """Near pairs within equal halves; a pair with equal first halves counts there only."""
-    rows.sort(key=lambda r: r[3])
-    index = PositionIndex([r[3] for r in rows])
-    asked = index.lengths == np.array([r[0] for r in rows])
-    for a, b in index.near(asked):
-        size, first, half, word, n = rows[a]
-        if rows[b][:3] != (size, first, half):
+def _near_in_group(group: list[tuple]) -> Iterator[tuple]:
+    """``(word, near, near_n)`` among words with an equal half; those with equal first halves count there only."""
+    index = PositionIndex([row[3] for row in group])
+    for size, first, _, word, n in group:
+        # A word is asked for in the groups of its own length, and only found in the others.
+        if len(word) != size:
             continue
-        other = rows[b][3]
-        if first or word[:size // 2] != other[:size // 2]:
-            yield word, n, other, rows[b][4]
+        for i in index.near(word):
+            other, other_n = group[i][3:]
+            if first or word[:size // 2] != other[:size // 2]:
+                yield word, other, other_n
+                if len(other) < size:
+                    yield other, word, n
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, near, near_n)``: in both directions, every pair of distinct words one letter apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, group = [], []
-
-        def found() -> pa.RecordBatch:
-            pairs = list(_pairs_of(waiting)) if waiting else []
-            waiting.clear()
-            both = [(a, b, m) for a, _, b, m in pairs]
-            # Words of equal length find each other; a shorter word is only found.
-            both += [(b, a, n) for a, n, b, _ in pairs if len(a) != len(b)]
-            columns = list(zip(*both)) or [[], [], []]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))],
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns]))
+        pairs = (pair for _, group in groupby(rows, key=itemgetter(0, 1, 2)) for pair in _near_in_group(list(group)))
+        for part in batched(pairs, _PAIRS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*part), (pa.string(), pa.string(), pa.int64()))],
                 names=["word", "near", "near_n"])
 
-        for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
-                if group and group[0][:3] != row[:3]:
-                    if len(group) > 1:
-                        waiting += group
-                    group = []
-                    if len(waiting) >= _INDEXED:
-                        yield found()
-                group.append(row)
-        if len(group) > 1:
-            waiting += group
-        yield found()
-
     meeting = ("size", "first", "half")
     return (_halves(words).repartition(*meeting).sortWithinPartitions(*meeting)
             .mapInArrow(tidy(run), "word string, near string, near_n long"))
