@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.batches import append_columns
+from encore.llm.exchange import stored
 
 # Digits, letters a-z and all bytes of non-ASCII characters form words; the rest parts them.
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127
@@ -155,15 +156,17 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     nothing as items; an item without an id marks words but is not listed.
     Input columns with the names of the new ones are replaced.
 
-    Items are searched in groups of about ``group_bytes`` of text, one group
-    after the other over the same scan, so the tables that tasks hold stay
-    small however large the benchmark is.
+    Items are searched in groups of about ``group_bytes`` of text.  The result
+    is stored between groups, so a task holds the tables of one group only,
+    however large the benchmark is.
     """
     total = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     groups = total // group_bytes + 1
     named = benchmark.select(F.col(item).cast("string").alias("id"), F.col(item_text).alias("t"))
     marked = docs.drop("n_words", "hit_words", "found_items")
     for group in range(groups):
+        if group:
+            marked = stored(marked, "marked-passages")
         rows = named.where(F.pmod(F.xxhash64("id", "t"), F.lit(groups)) == group).distinct()
         marked = _mark(marked, [tuple(r) for r in rows.toLocalIterator()], text, window)
     return marked

@@ -16,6 +16,7 @@ from encore.llm import chat_format, language_id, packing
 from encore.llm.decontamination import mark_passages
 from encore.llm.fill_middle import fill_in_middle, restored_text
 from encore.llm.hash_ring import assign_shards
+from encore.llm.line_dedup import index_lines
 from encore.llm.ngram_join import similar_documents as join_similar
 from encore.llm.span_dedup import repeated_bytes
 from encore.llm.url_templates import judge_urls
@@ -114,3 +115,9 @@ def filled_documents(spark: SparkSession, root: str) -> DataFrame:
     return made.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how many of its lines a document with a smaller id holds too, and a digest of the rest."""
+    return (index_lines(read_table(spark, root, "documents")).cleaned()
+            .select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")))

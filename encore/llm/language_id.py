@@ -10,7 +10,6 @@ whole batches are scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from encore.llm.batches import append_columns
 
 GRAM_BITS = 16
-_LETTER = re.compile(r"[^\W\d_]")
 # Texts per matrix product.
 _ROWS = 64
 
@@ -57,7 +55,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Best language and its score (0 to 1); ``und`` and 0 without a letter."""
         names, scores = ["und"] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         for at in range(0, len(known), _ROWS):
             rows = known[at:at + _ROWS]
             grams = _presence([texts[i] for i in rows])
@@ -68,16 +66,16 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, text: str, lang: str, per_language: int) -> list[tuple]:
-    """N-gram presence, packed to bits, and language of about ``per_language`` texts of each."""
-    shares = {r[0]: min(1.0, per_language / r[1])
-              for r in labelled.groupBy(lang).count().collect()}
+    """N-gram presence, packed to bits, and language of about ``per_language`` different texts of each."""
+    texts = F.approx_count_distinct(F.xxhash64(text)).alias("n")
+    shares = {r[0]: min(1.0, per_language / max(1, r[1])) for r in labelled.groupBy(lang).agg(texts).collect()}
     if not shares:
         return []
     share = F.coalesce(*[F.when(F.col(lang) == name, F.lit(s)) for name, s in sorted(shares.items())])
     draw = F.pmod(F.xxhash64(text), F.lit(1 << 20)) / F.lit(float(1 << 20))
     drawn = (labelled.select(F.col(text).alias("_text"), F.col(lang).alias("_lang"),
                              draw.alias("_draw"), share.alias("_share"))
-             .where(F.col("_draw") < F.col("_share")).select("_text", "_lang"))
+             .where(F.col("_draw") < F.col("_share")).select("_text", "_lang").distinct())
 
     def start():
         return lambda texts: [[np.packbits(_presence([t]) > 0).tobytes() for t in texts.to_pylist()]]
@@ -91,7 +89,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                   ridge: float = 1e-3) -> LanguageModel:
     """Learn from a bounded sample of the labelled rows, whole texts each.
 
-    ``per_language`` texts are drawn of each language by a hash of the text;
+    ``per_language`` texts are drawn of each language by a hash of the text,
+    and a text that is repeated, however often, counts once;
     the first ``landmarks_per_language`` of them are landmarks.  Rows without
     a language or without a letter teach nothing.  Without any row the model
     answers ``und``.

@@ -64,7 +64,10 @@ def shingle_sets(body: bytes, sizes: list[int], words: int) -> list[np.ndarray]:
         own = starts[a:a + _WORDS]
         stop = int(starts[a + _WORDS]) if a + _WORDS < len(starts) else len(texts)
         within = np.arange(own[0], stop) - np.repeat(own, np.diff(np.append(own, stop)))
-        letters = _LETTERS[texts[own[0]:stop]] * _PLACES[within & 4095]
+        places = _PLACES[within & 4095]
+        if (further := within >> 12).any():  # so that no place in a very long word counts like another
+            places ^= _mixed(further.astype(np.uint64)) << np.uint64(1)
+        letters = _LETTERS[texts[own[0]:stop]] * places
         word[a:a + _WORDS] = np.add.reduceat(letters, own - own[0])
     word = _mixed(word)
     run = np.zeros(max(0, len(word) - words + 1), np.uint64)

@@ -1,17 +1,17 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-All suffixes of all texts would be compared by their first ``length`` bytes.
-Sorting them at once needs many times the corpus, so the work is done
-blockwise with a difference cover: a small set of residues such that any two
+All strings of ``length`` bytes of all texts would be compared, one from each
+position.  Comparing them at once needs many times the corpus, so a difference
+cover picks those that can matter: a small set of residues such that any two
 positions have a common distance, below the period, to positions of the set.
 
-1. The strings at cover positions are ranked first.  Two equal strings of
-   ``length`` bytes contain equal cover strings, so a suffix is only worth
-   sorting when a cover string that starts within a period after it repeats.
-2. The remaining suffixes are dealt to buckets by the order of their keys and
-   sorted one bucket at a time; neighbours with equal keys are repeats.
+1. Shorter strings at the cover's positions are counted first.  Two equal
+   strings of ``length`` bytes contain equal cover strings, so a position only
+   matters when a cover string that starts within a period after it repeats.
+2. The strings at the remaining positions are dealt to buckets by their hashes
+   and counted, one bucket at a time.
 
-Strings are compared by 64-bit keys of their bytes, which settles long ties at once.
+Strings are compared by 64-bit hashes of their bytes; no suffix is sorted.
 """
 
 from __future__ import annotations

@@ -97,6 +97,24 @@ def test_repeated_bytes(docs, texts):
     assert repeated_bytes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared, cut", [(399, 0), (400, 400), (401, 401)])
+def test_repeats_go_from_the_given_length_on(spark, shared, cut):
+    rng = np.random.default_rng(shared)
+    passage = "".join(rng.choice(list("abcdefgh"), shared))
+    docs = spark.createDataFrame([(1, "1" + passage + "2"), (2, "3" + passage + "4")], "doc_id long, text string")
+    assert [r["n_bytes"] - len(r["kept"]) for r in repeated_bytes(docs).collect()] == [cut, cut]
+
+
+def test_very_long_words_that_swap_letters_differ(spark):
+    word = np.array(list("ab" * 5000))
+    word[4096] = "c"
+    other = word.copy()
+    other[[0, 4096]] = other[[4096, 0]]
+    docs = spark.createDataFrame([(1, "".join(word)), (2, "".join(other)), (3, "".join(word).upper())],
+                                 "doc_id long, text string")
+    assert {tuple(r) for r in similar_documents(docs).collect()} == {(1, 1, 1), (2, 1, 2), (3, 1, 1)}
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(40, 8))
@@ -166,4 +184,6 @@ def test_texts_with_letters_stay_whatever_their_labels(spark, labels):
     rows = [(i, t, labels[i % len(labels)]) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
-    assert sorted(tuple(r) for r in kept.collect()) == rows[:4]
+    # Missing labels are filled in where others taught a language.
+    expected = [(i, t, lang or ("xx" if "xx" in labels else None)) for i, t, lang in rows[:4]]
+    assert sorted(tuple(r) for r in kept.collect()) == expected

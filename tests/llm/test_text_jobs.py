@@ -3,6 +3,7 @@
 import re
 import os
 import struct
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 
@@ -20,7 +21,7 @@ from encore.llm.word_tokens import WordEncoder, read_tokenizer
 
 DOCS = "doc_id long, text string, lang string"
 ODD_TEXTS = [None, "", "   ", "a", "A a a", "!!! ...", "It's A's don't, x.", "ΣΑΣ é é 12a",
-             "<|endoftext|> Ab", "long " * 3000, "same text", "same text", "Été. À la!, mode;\n\n x"]
+             "<|endoftext|> Ab", "long " * 3000, "same text", "same text", "Été. À la!, mode;\n\n x", "½", "² Ⅷ 3", "ª"]
 
 
 def tokenizer_path():
@@ -92,7 +93,7 @@ def test_texts_without_letters_are_undetermined(odd_docs):
     model = language_id.fit_languages(odd_docs.withColumn("lang", F.lit("xx")))
     rows = language_id.predict_languages(odd_docs, model).select("text", "lang_pred", "score").collect()
     for text, lang, score in rows:
-        assert lang == ("xx" if re.search(r"[^\W\d_]", text or "") else "und")
+        assert lang == ("xx" if any(unicodedata.category(c)[0] == "L" for c in text or "") else "und")
         assert 0 <= score <= 1
 
 
