@@ -20,15 +20,33 @@ from encore.llm.packing import pack_documents
 from encore.llm.span_dedup import repeated_bytes
 from encore.tables import read_table
 
+# Repeated passages from this length on are cut.
+SPAN_BYTES = 266
 
-def _numbered(docs: DataFrame) -> DataFrame:
+
+def _free_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
     """A number for each row, which tells rows with equal or null ids apart.
 
     The numbers depend on how the input is split, which can change from one
     read to the next, so they are written once with their rows, packed tightly
     as they hold all texts.
     """
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows", "zstd")
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows", "zstd")
+
+
+def _packed(docs: DataFrame, *apart: str) -> tuple[DataFrame, str]:
+    """Each row's columns in one, but for those set ``apart``, so that no stage's new column meets an equal name."""
+    name = _free_name(docs)
+    others = [docs[f"`{c}`"] for c in docs.columns if c not in apart]
+    return docs.select(F.struct(*others).alias(name), *apart), name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,41 +54,47 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Letters alone decide: a text stays whichever language it is in, also when
     the documents' labels teach none.  The label ``und`` names no language.
+    Documents without a label get the predicted language as theirs.
     """
     model = fit_languages(docs.where(F.col("lang") != "und"))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = predict_languages(docs, model)
-    return judged.where(F.col("lang_pred") != "und").select(*docs.columns)
+    rows, name = _packed(docs, "text", "lang")
+    judged = predict_languages(rows, model).where(F.col("lang_pred") != "und")
+    return (judged.withColumn("lang", F.coalesce("lang", "lang_pred"))
+            .select(f"{name}.*", "text", "lang").select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that similar word n-grams connect."""
-    rows = _numbered(docs)
-    groups = similar_documents(rows, key="_row")
-    kept = groups.where(F.col("component_id") == F.col("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    name = _free_name(docs)
+    rows = _numbered(docs, name)
+    groups = similar_documents(rows, key=name)
+    kept = groups.where(F.col("component_id") == F.col(name)).select(name)
+    return rows.join(kept, name, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut strings of 400 bytes that occur elsewhere; a document that loses everything goes.
+    """Cut strings of 266 bytes that occur elsewhere; a document that loses everything goes.
 
-    A character that a cut would split goes with the cut.  The other columns
-    travel with their text as its key, so nothing has to be joined back.
+    That is the length of about fifty words.  A character that a cut would
+    split goes with the cut.  The other columns travel with their text as its
+    key, so nothing has to be joined back.
     """
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    rows = docs.select(F.struct(*others).alias("_row"), "text")
+    rows, name = _packed(docs.drop("n_chars"), "text")
     text = F.try_validate_utf8(F.col("kept"))
-    cut = repeated_bytes(rows, key="_row").where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
-    cut = cut.select("_row.*", F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept")), "�", ""))
+    cut = repeated_bytes(rows, key=name, length=SPAN_BYTES)
+    cut = cut.where((F.octet_length("kept") > 0) | (F.col("n_bytes") == 0))
+    cut = cut.select(f"{name}.*", F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept")), "�", ""))
                      .alias("text"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain ten consecutive words of a benchmark item."""
-    marked = mark_passages(docs, read_table(spark, root, "benchmark"))
-    return marked.where(F.size("hit_words") == 0).select(*docs.columns)
+    rows, name = _packed(docs, "text")
+    marked = mark_passages(rows, read_table(spark, root, "benchmark")).where(F.size("hit_words") == 0)
+    return marked.select(f"{name}.*", "text").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
