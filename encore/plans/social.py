@@ -11,7 +11,7 @@ from encore.plans.common import DAY, PARAMS_SQL, WINDOW_SQL, dataset_as_of
 from encore.plans.listening import _SONGS_SQL
 from encore.session import fresh_dir
 from encore.sources.dimensions import load_song_details, load_user_profiles
-from encore.sources.sinks import replace_partitions, upsert_table as upsert_rows
+from encore.sources.sinks import replace_partitions, replace_rows, upsert_table as upsert_rows
 from encore.sources.sinks import write_new_version
 from encore.tables import read_table
 
@@ -246,13 +246,19 @@ def user_relevance(spark: SparkSession, root: str, as_of: int | None = None,
 
     The run is appended to a relevance history partitioned by ``computed_at``,
     and only this run's rows are returned.  ``users`` (``user_id``) limits the
-    run to users to score anew.
+    run to users to score anew; the other users' scores of that time stay.
     """
     as_of = _as_of(spark, root, as_of)
     scores = similarity.user_relevance(
         window_plays(read_table(spark, root, "play_log"), as_of), as_of, users)
-    path = replace_partitions(scores, output or fresh_dir(spark, "relevance"), ["computed_at"])
-    return (spark.read.schema(scores.schema).parquet(path).where(F.col("computed_at") == as_of)
+    path = output or fresh_dir(spark, "relevance")
+    run = spark.read.schema(scores.schema)
+    if users is None:
+        run = run.parquet(replace_partitions(scores, path, ["computed_at"]))
+    else:
+        users = users.select("user_id").distinct()
+        run = run.parquet(replace_rows(scores, path, "computed_at", as_of, users)).join(users, "user_id", "left_semi")
+    return (run.where(F.col("computed_at") == as_of)
             .select("user_id", "computed_at", "suggested_user_id", "relevance_score"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.recommend import latest_versions
+from encore.session import fresh_dir
 
 
 def upsert_table(current: DataFrame | None, updates: DataFrame, keys: Sequence[str],
@@ -67,6 +68,25 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     return path
 
 
+def replace_rows(df: DataFrame, path: str, partition: str, value: int, keys: DataFrame) -> str:
+    """Replace one partition's rows of the given ``keys`` with those in ``df``; its other rows stay.
+
+    Keys that have no new rows lose their old ones.  The partition is put
+    together in a new folder first, as it can't be written while it is read.
+    """
+    spark = df.sparkSession
+    try:
+        stored = spark.read.schema(df.schema).parquet(path).where(F.col(partition) == value)
+        df = stored.join(keys.distinct(), keys.columns, "left_anti").select(*df.columns).unionByName(df)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    whole = write_new_version(df.drop(partition), fresh_dir(spark, "replaced_rows"))
+    spark.read.schema(df.drop(partition).schema).parquet(whole).write.mode("overwrite").parquet(
+        f"{path}/{partition}={value}")
+    return path
+
+
 def _stored_days(df: DataFrame, path: str) -> set[date]:
     """The ``log_date`` values with rows in the table at ``path``; none if there is no table."""
     try:

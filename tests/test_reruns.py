@@ -26,6 +26,21 @@ def test_relevance_runs_share_a_table(spark, data_root, scratch):
     assert sorted(again) == sorted(r for r in latest if r["user_id"] == latest[0]["user_id"])
 
 
+def test_scoring_some_users_again_leaves_the_others(spark, data_root, scratch):
+    root, output = os.path.join(data_root, "sf0.001"), f"{scratch}/relevance"
+    as_of = dataset_as_of(spark, root)
+    full = sorted(social.user_relevance(spark, root, as_of, output).collect())
+    stored = lambda: sorted(tuple(r) for r in spark.read.parquet(output).select(*full[0].__fields__).collect())
+    before = stored()
+    some = spark.createDataFrame([(full[0]["user_id"],), (full[-1]["user_id"],), (10**12,)], "user_id long")
+    again = social.user_relevance(spark, root, as_of, output, some).collect()
+    assert sorted(again) == [r for r in full if r["user_id"] in (full[0]["user_id"], full[-1]["user_id"])]
+    assert stored() == before
+    # At another time only the given users have scores.
+    social.user_relevance(spark, root, as_of - DAY, output, some)
+    assert len(stored()) < 2 * len(before) and set(before) < set(stored())
+
+
 def test_earlier_night_against_a_later_table(spark, data_root, scratch):
     root, table = os.path.join(data_root, "sf0.01"), f"{scratch}/pairs"
     as_of = dataset_as_of(spark, root)
