@@ -5,11 +5,11 @@ code generation; none runs Python per row.
 """
 
 from encore.functions.parse import bad_play_reason, parse_play_value
-from encore.functions.json_fields import profile_fields, song_detail_fields, year_from_text
+from encore.functions.json_fields import profile_fields, song_detail_object, year_from_text
 from encore.functions.scores import rounded_ratio
 from encore.functions.ranking import top_k_per_group
 
 __all__ = [
-    "bad_play_reason", "parse_play_value", "profile_fields", "song_detail_fields",
+    "bad_play_reason", "parse_play_value", "profile_fields", "song_detail_object",
     "year_from_text", "rounded_ratio", "top_k_per_group",
 ]

@@ -43,13 +43,10 @@ def year_from_text(year: Column | str) -> Column:
     return F.when(n != 0, n)
 
 
-def song_detail_fields(details: Column | str) -> Column:
-    """Struct ``(title, artist_id, artist_name, year, duration)`` of a detail document."""
-    d = _only_object(_as_col(details), SONG_DETAILS_JSON)
-    return F.struct(
-        d["title"].alias("title"),
-        d["artist_id"].alias("artist_id"),
-        d["artist_name"].alias("artist_name"),
-        year_from_text(d["year"]).alias("year"),
-        d["duration"].alias("duration"),
-    )
+def song_detail_object(details: Column | str) -> Column:
+    """Struct ``(title, artist_id, artist_name, year, duration)`` of a detail document; ``year`` is text.
+
+    Select it under a name first and take its fields in a further step: a
+    field taken straight from this expression parses the document once more.
+    """
+    return _only_object(_as_col(details), SONG_DETAILS_JSON)
