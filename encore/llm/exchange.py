@@ -29,6 +29,7 @@ from encore.session import fresh_dir
 BLOCK_BYTES = 4 << 20
 # Items that a bucket gets on average.
 BUCKET_ITEMS = 1 << 20
+_LOOKED_UP = 1 << 18
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -96,21 +97,40 @@ class Items:
     only costs some work.
     """
 
-    def __init__(self, hashes: np.ndarray, bits: int, exact: bool):
+    def __init__(self, hashes: np.ndarray, bits: int, exact: bool, reuse: bool = False):
+        """With ``reuse`` the given array is sorted in place, which saves a copy."""
         if not exact:
-            hashes = hashes >> np.uint64(32 - bits)
-        self.hashes, self.counts = np.unique(hashes, return_counts=True)
+            hashes, reuse = hashes >> np.uint64(32 - bits), True
+        hashes = hashes if reuse else hashes.copy()
+        hashes.sort()
+        # As numpy.unique, in about half the memory.
+        first = np.ones(len(hashes), bool)
+        np.not_equal(hashes[1:], hashes[:-1], out=first[1:])
+        self._starts = np.append(np.flatnonzero(first).astype(np.uint32), np.uint32(len(hashes)))
+        self.hashes = hashes[first]
         self.bits, self.exact = bits, exact
-        shift = np.uint64((64 if exact else 32 + bits) - bits) if bits else None
-        self._bucket = ((self.hashes >> shift).astype(np.int64) if bits
-                        else np.zeros(len(self.hashes), np.int64))
 
     def rows(self, block: int, values: np.ndarray) -> list[dict]:
         """What is sent: the items and one value for each, by bucket."""
         names = self.hashes if self.exact else self.hashes.astype(np.uint32)
-        edges = np.flatnonzero(np.diff(self._bucket, prepend=-1, append=-1))
-        return [{"bucket": int(self._bucket[a]), "block": block, "items": names[a:b].tobytes(),
-                 "sent": zstandard.compress(values[a:b].tobytes(), 1)} for a, b in zip(edges, edges[1:])]
+        # A bucket's items stand together, as the highest bits name the bucket.
+        width = 64 - self.bits if self.exact else 32
+        firsts = np.arange(1, 1 << self.bits, dtype=np.uint64) << np.uint64(width) if self.bits else []
+        edges = [0, *np.searchsorted(self.hashes, firsts).tolist(), len(self.hashes)]
+        return [{"bucket": bucket, "block": block, "items": names[a:b].tobytes(),
+                 "sent": zstandard.compress(values[a:b].tobytes(), 1)}
+                for bucket, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self._starts)
+
+    def answers(self, hashes: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """The answer for each of the given hashes, looked up a part at a time."""
+        out = np.empty(len(hashes), answers.dtype)
+        for at in range(0, len(hashes), _LOOKED_UP):
+            out[at:at + _LOOKED_UP] = answers[self.find(hashes[at:at + _LOOKED_UP])]
+        return out
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Where the given hashes of this block stand among its items."""

@@ -34,7 +34,7 @@ from encore.llm import exchange as ex
 PERIOD = 133
 COVER = (1, 10, 11, 13, 27, 31, 68, 75, 83, 110, 115, 121)
 
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -109,7 +109,10 @@ class Block:
         marks = np.zeros(len(self.body) + 1, np.int32)
         np.add.at(marks, np.maximum(cover - PERIOD + 1, 0), 1)
         np.add.at(marks, cover + 1, -1)
-        return self.positions(chosen, self.length, np.cumsum(marks[:-1]) > 0)
+        near = np.cumsum(marks, dtype=np.int32)[:-1] > 0
+        del marks
+        # A block is far below 4 GB, so half the width will do.
+        return self.positions(chosen, self.length, near).astype(np.uint32)
 
 
 def _first_and_more(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -170,16 +173,15 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         items = covers(Block(row, length))[2]
         return items.rows(row["block"], np.minimum(items.counts, 2).astype(np.uint8))
 
-    def suffixes(row: dict, block: Block, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, ex.Items]:
+    def suffixes(row: dict, block: Block, first: np.ndarray) -> np.ndarray:
+        """Where strings start that may be repeated."""
         at, keys, items = covers(block)
-        repeated = at[ex.read_answers(row["covers"], "u1")[items.find(keys)] > 1]
-        at = block.near(repeated, first)
-        keys = string_keys(block.body, length, at)
-        return at, keys, ex.Items(keys, bits, exact=True)
+        return block.near(at[items.answers(keys, ex.read_answers(row["covers"], "u1")) > 1], first)
 
     def ask_suffixes(row: dict) -> list[dict]:
         block = Block(row, length)
-        items = suffixes(row, block, copies(row, block)[0])[2]
+        keys = string_keys(block.body, length, suffixes(row, block, copies(row, block)[0]))
+        items = ex.Items(keys, bits, exact=True, reuse=True)
         return items.rows(row["block"], np.minimum(items.counts, 2).astype(np.uint8))
 
     copied = ex.exchange(blocks, ask_texts, _first_and_more, True, "<i8", "<i8", "copies")
@@ -198,15 +200,18 @@ def repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 row = batch.slice(i, 1).to_pylist()[0]
                 block = Block(row, length)
                 first, more = copies(row, block)
-                at, keys, items = suffixes(row, block, first)
-                at = at[ex.read_answers(row["suffixes"], "u1")[items.find(keys)] > 1]
+                at = suffixes(row, block, first)
+                keys = string_keys(block.body, length, at)
+                items = ex.Items(keys, bits, exact=True)
+                at = at[items.answers(keys, ex.read_answers(row["suffixes"], "u1")) > 1]
+                del keys, items
                 marks = np.zeros(len(block.body) + 1, np.int32)
                 np.add.at(marks, at, 1)
                 np.add.at(marks, at + length, -1)
                 whole = more & (block.sizes >= length)
                 np.add.at(marks, block.starts[whole], 1)
                 np.add.at(marks, block.stops[whole], -1)
-                gone = np.cumsum(marks[:-1]) > 0
+                gone = np.cumsum(marks[:-1], dtype=np.int32) > 0
                 rows = []
                 for k, a, b in zip(row["keys"], block.starts, block.stops):
                     part = gone[a:b]
