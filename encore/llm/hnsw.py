@@ -140,14 +140,32 @@ class SmallWorld:
         return pairs[0], pairs[1]
 
 
+# Neighbours per query that an audit looks for.
+_NEIGHBOURS = 10
+
+
 def audited_beam(graph: SmallWorld, queries: np.ndarray, least: float, recall: float,
-                 beam: int = 16, sample: int = 200) -> int:
+                 beam: int = 16, sample: int = 200, near_recall: float = 0.9) -> int:
     """The first beam, doubling from ``beam``, that finds enough of what a full comparison finds.
 
-    The audit takes ``sample`` queries spread evenly over all.
+    The audit takes ``sample`` queries spread evenly over all.  Of the nodes of
+    similarity ``least`` a share of ``recall`` must be found, and of each
+    query's nearest nodes ``near_recall``, so that a beam is also tested where
+    hardly any node is that similar.  The very nearest node doesn't count: it
+    is the query itself when this is its own graph.
     """
     chosen = queries[np.linspace(0, len(queries) - 1, min(sample, len(queries))).astype(int)]
-    true = int((chosen @ graph.vectors.T >= least).sum())
-    while beam < len(graph.vectors) and len(graph.within(chosen, least, beam)[0]) < recall * true:
+    values = chosen @ graph.vectors.T
+    order = np.argsort(-values, axis=1, kind="stable")[:, :_NEIGHBOURS + 1]
+    nearest = order[:, 1:]
+    known = np.take_along_axis(values, order[:, :1], 1) >= least
+    true = int((values >= least).sum() - known.sum())
+    while beam < len(graph.vectors):
+        query, node = graph.within(chosen, least, beam)
+        found = int((node != order[query, 0]).sum())
+        ids = graph.search(chosen, beam)[0]
+        close = (nearest[:, :, None] == ids[:, None, :]).any(2).mean() if nearest.size else 1.0
+        if found >= recall * true and close >= near_recall:
+            break
         beam *= 2
     return beam

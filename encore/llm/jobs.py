@@ -92,9 +92,9 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Every page's verdict by URL rules and path templates."""
+    """Every page's verdict by URL rules and path templates, with its template and how much of that is blocked."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "blocked_share")
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:

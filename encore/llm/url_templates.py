@@ -57,10 +57,10 @@ def _generalise(segment: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
                variable_share: float = 0.1, prior: float = 2.0, reject_at: float = 0.8,
                z: float = 2.0) -> DataFrame:
-    """``pages`` plus ``host, path, rule, verdict, template``.
+    """``pages`` plus ``host, path, rule, verdict, template, blocked_share``.
 
     ``verdict`` is the longest fitting rule's, else the template's: ``block``
-    when its share of blocked URLs, smoothed by ``prior`` URLs of either kind,
+    when its ``blocked_share``, smoothed by ``prior`` URLs of either kind,
     is at least ``reject_at``, and ``allow`` otherwise.  Segments below the same
     parent are variable when there are more than ``variable_share`` different
     ones per URL, so a host's fixed sections stay apart however many it has.
@@ -71,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     ``://`` have empty host and path and fit no rule.  Input columns with the
     new names are replaced.
     """
-    new = ("host", "path", "rule", "verdict", "template")
+    new = ("host", "path", "rule", "verdict", "template", "blocked_share")
     base = (pages.withColumn("_url", F.col(f"`{url}`")).drop(*new)
             .withColumn("_host", url_host(F.col("_url"))).withColumn("_path", url_path(F.col("_url"))))
     base = base.withColumn("_rule", rule_for(F.col("_host"), F.col("_path"), rules))
@@ -118,16 +118,15 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
         for d in range(DEPTH)])
     tree = stored(tree.withColumn("template", template), "url-templates")
     judged = (tree.groupBy("template").agg(F.sum("labelled").alias("l"), F.sum("blocked").alias("b"))
-              .select("template", ((F.col("b") + prior / 2) / (F.col("l") + prior) >= reject_at)
-                      .alias("_reject")))
+              .select("template", ((F.col("b") + prior / 2) / (F.col("l") + prior)).alias("_share")))
     templates = tree.select("_host", *levels, "template").join(judged, "template")
     keep = [c for c in pages.columns if c not in new]
     return (_join_tree(base, templates, ["_host", *levels])
             .select(*[F.col(f"`{c}`") for c in keep],
                     F.col("_host").alias("host"), F.col("_path").alias("path"),
                     F.col("_rule.rule").alias("rule"),
-                    F.coalesce("_rule.verdict", F.when(F.col("_reject"), "block").otherwise("allow"))
-                    .alias("verdict"), "template"))
+                    F.coalesce("_rule.verdict", F.when(F.col("_share") >= reject_at, "block").otherwise("allow"))
+                    .alias("verdict"), "template", F.col("_share").alias("blocked_share")))
 
 
 def _join_tree(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
