@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.parse import bad_play_reason, parse_play_value
 from encore.functions.scores import rounded_ratio
-from encore.operators import ids, listeners, pairs, recommend, similarity, trending
+from encore.operators import ids, listeners, pairs, recommend, shared_counts, similarity, trending
 from encore.operators.catalog import enrich_songs, local_artists
 from encore.operators.engagement import listening_sessions
 from encore.operators.expand import expand_play_counts
@@ -204,17 +204,33 @@ def test_top_listener_ties_go_to_lower_id(spark):
 
 
 @pytest.mark.parametrize("metric", ["containment", "symmetric"])
-def test_exact_similarity_hot_profiles_match_plain_counting(spark, metric):
-    # Made-up plays: song 1 is played by everyone, song 2 by half, others sparse.
+def test_exact_similarity_matches_plain_counting(spark, metric):
+    # Made-up plays: song 1 is played by everyone, song 2 by half, others by few; user 41 shares nothing.
     data = [(1, u, 1) for u in range(1, 41)] + [(1, u, 2) for u in range(1, 41, 2)]
     data += [(1, u, 10 + u % 5) for u in range(1, 41)] + [(1, u, 30 + u % 3) for u in range(5, 41, 3)]
+    data += [(1, 41, 99), (2, 7, 1), (1, None, 1)]
     df = spark.createDataFrame(data, "req_time long, user_id long, song_id long")
-    plain = similarity.exact_user_similarity(df, metric, k=5, hot_songs=0, hot_min_listeners=10**9)
-    hot = similarity.exact_user_similarity(df, metric, k=5, hot_songs=2, hot_min_listeners=10,
-                                           slice_size=4)
+    songs = {}
+    for _, user, song in data:
+        if user is not None:
+            songs.setdefault(user, set()).add(song)
+    expected = []
+    for a in songs:
+        scored = []
+        for b in songs:
+            common = len(songs[a] & songs[b])
+            if a != b and common:
+                total = len(songs[a]) + (len(songs[b]) if metric == "symmetric" else 0)
+                scored.append((-((2000 * common + total) // (2 * total)), b, common))
+        expected += [(a, b, common, -score / 1000) for score, b, common in sorted(scored)[:5]]
     cols = ("user_id", "suggested_user_id", "common", "score")
-    assert rows(hot, *cols) == rows(plain, *cols)
-    assert len(rows(plain, *cols)) == 40 * 5
+    assert rows(similarity.exact_user_similarity(df, metric, k=5), *cols) == sorted(expected)
+    assert similarity.exact_user_similarity(df.limit(0), metric).count() == 0
+    # Any number of blocks gives the same best five.
+    baskets = df.dropna().select("user_id", "song_id").distinct()
+    for block_rows, min_blocks in [(1 << 20, 1), (10, 1)]:
+        found = shared_counts.most_similar_users(baskets, metric, 5, block_rows, min_blocks)
+        assert set(expected) <= {tuple(r) for r in found.collect()}
 
 
 def test_track_files_default_and_pluggable_decoder(spark, scratch):
@@ -247,20 +263,16 @@ def test_track_files_default_and_pluggable_decoder(spark, scratch):
 
 
 def test_symmetric_ties_from_rounding_keep_the_lower_id(spark):
-    # Made-up plays: everyone shares hot song 1 and nothing else.  For user 100
+    # Made-up plays: everyone shares song 1 and nothing else.  For user 100
     # (200 songs), users 9 and 20 (100 songs) score 1/300 and user 5 (150 songs)
     # scores 1/350; both round to 0.003, so the lower id, 5, ranks first.
     sizes = {100: 200, 9: 100, 20: 100, 5: 150}
     data = [(1, u, 1) for u in sizes]
     data += [(1, u, u * 1000 + j) for u, n in sizes.items() for j in range(n - 1)]
     df = spark.createDataFrame(data, "req_time long, user_id long, song_id long")
-    plain = similarity.exact_user_similarity(df, "symmetric", k=1, hot_songs=0,
-                                             hot_min_listeners=10**9)
-    hot = similarity.exact_user_similarity(df, "symmetric", k=1, hot_songs=1,
-                                           hot_min_listeners=2)
-    cols = ("user_id", "suggested_user_id", "common", "score")
-    assert rows(hot, *cols) == rows(plain, *cols)
-    assert [r for r in rows(plain, *cols) if r[0] == 100] == [(100, 5, 1, 0.003)]
+    best = rows(similarity.exact_user_similarity(df, "symmetric", k=1),
+                "user_id", "suggested_user_id", "common", "score")
+    assert [r for r in best if r[0] == 100] == [(100, 5, 1, 0.003)]
 
 
 def test_sessions_cross_midnight_and_keep_exact_gaps(spark):
