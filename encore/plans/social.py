@@ -383,21 +383,15 @@ def user_relevance_daily_runs(spark: SparkSession, root: str, as_of: int | None
                               nights: int = 7, output: str | None = None) -> DataFrame:
     """Nightly relevance runs over the last ``nights`` midnights, in one plan.
 
-    Each play is tagged with the runs whose five-week window holds it (a play
-    belongs to at most ``nights`` runs), and the relevance job is partitioned
-    by run time.  Runs are written as partitions of the relevance history; a
-    rerun of a night replaces only that night's partition.
+    Runs are written as partitions of the relevance history; a rerun of a
+    night replaces only that night's partition.
     """
     as_of = _as_of(spark, root, as_of)
     runs = [as_of - DAY * i for i in range(nights - 1, -1, -1)]
     plays = read_table(spark, root, "play_log").where(
         F.col("song_id").isNotNull()
         & F.col("req_time").between(runs[0] - FIVE_WEEKS, runs[-1]))
-    t = F.col("req_time")
-    tagged = plays.withColumn("computed_at", F.explode(F.filter(
-        F.array(*[F.lit(r).cast("bigint") for r in runs]),
-        lambda r: (t >= r - FIVE_WEEKS) & (t <= r))))
-    scores = similarity.user_relevance(tagged, by=["computed_at"])
+    scores = similarity.user_relevance_runs(plays, runs)
     path = replace_partitions(scores, output or fresh_dir(spark, "relevance"), ["computed_at"])
     return (spark.read.schema(scores.schema).parquet(path).where(F.col("computed_at").isin(runs))
             .select("user_id", "computed_at", "suggested_user_id", "relevance_score"))
