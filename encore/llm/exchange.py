@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,30 @@ def _shuffles_removed(spark: SparkSession):
         spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
 
 
+# The folders that ``stored`` made for tables still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``df`` written to the shared folder and read again; a lost executor loses nothing of it."""
     path = fresh_dir(df.sparkSession, purpose)
     with _shuffles_removed(df.sparkSession):
         df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove what ``stored`` wrote for these tables, once every result that reads them is stored too.
+
+    Other tables are left alone.
+    """
+    for table in tables:
+        if path := _folders.pop(table, None):
+            session = table.sparkSession
+            folder = session._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(session._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def text_blocks(docs: DataFrame, key: str, text: str) -> DataFrame:

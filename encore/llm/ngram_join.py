@@ -140,11 +140,13 @@ def _ordered_sets(blocks: DataFrame, key: str, words: int, percent: int) -> Data
                     out["firsts"].append(firsts)
                 yield pa.RecordBatch.from_pylist([out], schema=arrow)
 
-    return ex.stored(ex.with_answers(blocks, seen=counts).mapInArrow(tidy(order), schema), "ngram-sets")
+    sets = ex.stored(ex.with_answers(blocks, seen=counts).mapInArrow(tidy(order), schema), "ngram-sets")
+    ex.discard(counts)
+    return sets
 
 
-def _clusters(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges between equal sets, and edges that tie different sets with a first n-gram in common.
+def _ties(sets: DataFrame) -> DataFrame:
+    """Edges ``(u, v, equal)`` between equal sets, and between different ones with a first n-gram in common.
 
     A document's node is its block's number and its place in the block.
     """
@@ -198,7 +200,8 @@ def _clusters(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     found = ex.stored(ex.with_answers(sets, same=same, tied=tied)
                       .mapInArrow(tidy(edges), "u long, v long, equal boolean"), "ngram-ties")
-    return found.where("equal").select("u", "v"), found.where("not equal").select("u", "v")
+    ex.discard(same, tied)
+    return found
 
 
 def _links(documents: DataFrame, ties: DataFrame, percent: int) -> DataFrame:
@@ -239,14 +242,17 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     is the smallest key that links lead to.  Rows with equal keys stay rows of
     their own; a row with a null key connects others and gets their smallest.
     """
-    sets = _ordered_sets(ex.text_blocks(docs, key, text), key, words, percent)
-    copies, ties = _clusters(sets)
+    blocks = ex.text_blocks(docs, key, text)
+    sets = _ordered_sets(blocks, key, words, percent)
+    ex.discard(blocks)
+    tied = _ties(sets)
     documents = (sets.select("block", F.posexplode(F.arrays_zip("keys", "counts", "tokens")).alias("_i", "d"))
                  .select((F.shiftleft("block", 16) + F.col("_i")).alias("node"), F.col("d.keys").alias("key"),
                          F.col("d.counts").alias("count"), F.col("d.tokens").alias("tokens")))
-    links = _links(documents.where("tokens is not null"), ties, percent)
-    labels = component_labels(links.unionByName(copies))
+    links = _links(documents.where("tokens is not null"), tied.where("not equal").select("u", "v"), percent)
+    labels = component_labels(links.unionByName(tied.where("equal").select("u", "v")))
     named = ex.stored(documents.select("node", "key", "count").join(labels, "node", "left"), "ngram-labels")
+    ex.discard(sets, tied)
     least = (named.where("component is not null").groupBy("component")
              .agg(F.min("key").alias("_least")))
     return (named.join(ex.stored(least, "ngram-components"), "component", "left")
