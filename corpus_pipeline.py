@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.decontamination import mark_passages
-from encore.llm.exchange import stored
+from encore.llm.exchange import discard, stored
 from encore.llm.jobs import tokenizer_json
 from encore.llm.language_id import fit_languages, predict_languages
 from encore.llm.ngram_join import similar_documents
@@ -114,5 +114,6 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), f"pipeline-{name}")
+        before, docs = docs, stored(stage(spark, docs, root), f"pipeline-{name}")
+        discard(before)
     return docs
