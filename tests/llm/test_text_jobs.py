@@ -6,6 +6,7 @@ import struct
 import unicodedata
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from encore.llm import language_id
 from encore.llm.decontamination import mark_passages
+from encore.llm.exchange import discard, stored
 from encore.llm.hash_ring import assign_shards
 from encore.llm.packing import pack_documents
 from encore.llm.separators import separator_scan
@@ -160,3 +162,14 @@ def test_shards_are_even_and_stable(spark):
     moved = sum(again[r["doc_id"]] != r["shard"] for r in first if r["doc_id"] is not None)
     assert moved < 0.3 * 5000  # a new table by remainder would move 94 %
     assert assign_shards(docs.limit(0), ["doc_id"]).count() == 0
+
+
+def test_discard_removes_only_stored_tables(spark, tmp_path):
+    given = str(tmp_path / "given")
+    spark.range(3).write.parquet(given)
+    table = stored(spark.read.parquet(given), "discarded")
+    folder = os.path.dirname(urlparse(table.inputFiles()[0]).path)
+    assert table.count() == 3 and os.path.isdir(folder)
+    discard(table, table, spark.read.parquet(given))
+    assert not os.path.exists(folder)
+    assert spark.read.parquet(given).count() == 3
