@@ -140,6 +140,7 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
     n = nodes.count()
     base = (1.0 - damping) / n
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
+    rounds: list[DataFrame] = []
     for round_no in range(1, max_rounds + 1):
         inflow = (weighted.join(x.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node"))
@@ -148,14 +149,20 @@ def pagerank(follows: DataFrame, damping: float = 0.85, tol: float = 1e-5,
                .select("node", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("x")))
         if round_no % check_every:
             x = nxt.persist()
+            rounds.append(x)
             continue
         nxt = nxt.checkpoint(eager=True)
         delta = (nxt.join(x.withColumnRenamed("x", "_prev"), "node")
                  .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x"))).first()[0])
         x = nxt
+        while rounds:
+            rounds.pop().unpersist()
         if delta is None or delta < tol:
             break
     else:
         raise RuntimeError(f"ranks still change after {max_rounds} rounds")
+    # The ranks are in the checkpoint now.
+    weighted.unpersist()
+    nodes.unpersist()
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("user_id"), (F.col("x") / F.lit(total)).alias("rank"))
