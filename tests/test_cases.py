@@ -233,6 +233,25 @@ def test_exact_similarity_matches_plain_counting(spark, metric):
         assert set(expected) <= {tuple(r) for r in found.collect()}
 
 
+@pytest.mark.parametrize("metric", ["containment"])
+def test_similar_users_of_a_hit_are_not_paired_one_by_one(monkeypatch, metric):
+    import numpy as np
+    import pyarrow as pa
+    # Made-up plays: everybody has song 1, and every ten users share one more.
+    users = np.arange(20_000)
+    lists = pa.ListArray.from_arrays(np.arange(0, 40_001, 2, dtype=np.int32),
+                                     np.stack([np.ones(20_000, np.int64), 2 + users // 10], 1).ravel())
+    everybody = shared_counts._Users(pa.table({"user_id": users, "_songs": lists}))
+    pairs, best = [], shared_counts._Best(everybody, metric, 12)
+    merge = best._merge
+    monkeypatch.setattr(best, "_merge", lambda *args: (pairs.append(len(args[2])), merge(*args)))
+    best.add(everybody)
+    assert sum(pairs) < 20_000 * 30
+    # Nine others share both songs; the lowest ids of all the rest follow.
+    assert best.other[15].tolist() == [10, 11, 12, 13, 14, 16, 17, 18, 19, 0, 1, 2]
+    assert best.common[15].tolist() == [2] * 9 + [1] * 3
+
+
 def test_track_files_default_and_pluggable_decoder(spark, scratch):
     import json
     import os
