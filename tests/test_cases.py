@@ -309,3 +309,14 @@ def test_shared_songs_with_many_parts(spark):
     got = rows(similarity.shared_songs(edges, songs, followers_per_part=2), "user_id", "follows_id", "song_id", "n", "n_b")
     expected = [(a, 99, a % 3, a, 99 if a % 3 == 0 else 4) for a in range(20) if a % 3 < 2] + [(99, 3, 0, 99, 3)]
     assert got == sorted(expected)
+
+
+def test_shared_songs_copies_only_celebrities(spark, monkeypatch):
+    copied, join = [], similarity.salted_join
+    monkeypatch.setattr(similarity, "salted_join",
+                        lambda large, small, *args, **how: copied.append(small) or join(large, small, *args, **how))
+    edges = spark.createDataFrame([(a, 99) for a in range(20)] + [(99, b) for b in range(20)],
+                                  "user_id long, follows_id long")
+    songs = spark.createDataFrame([(u, 1) for u in [*range(20), 99]], "user_id long, song_id long")
+    assert similarity.shared_songs(edges, songs, followers_per_part=5).count() == 40
+    assert [r["follows_id"] for r in copied[0].collect()] == [99]
