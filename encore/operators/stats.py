@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.days import utc_midnight_seconds
+from encore.operators.parts import number_of_parts
+from encore.operators.skew import salted_join
 
 
 def daily_listening_summary(play_log: DataFrame) -> DataFrame:
@@ -51,18 +53,19 @@ def song_listener_reach(plays: DataFrame) -> DataFrame:
 def artist_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Per artist: plays, distinct listeners, distinct played songs and a display name.
 
-    Plays are reduced to (song, user) counts before meeting the song table,
-    so the join sees one row per listener of a song rather than every play.
+    Plays and songs are summed up from one row per song.  Only the listeners
+    need every play with its artist; they are dealt by artist and user.
     """
-    per_listener = plays.groupBy("song_id", "user_id").agg(F.count("*").alias("_plays"))
-    with_artist = per_listener.join(
-        songs.where(F.col("artist_id").isNotNull()).select("song_id", "artist_id",
-                                                           "artist_name"), "song_id")
-    return with_artist.groupBy("artist_id").agg(
-        F.min("artist_name").alias("artist_name"),
-        F.sum("_plays").alias("plays"),
-        F.count_distinct("user_id").alias("listeners"),
-        F.count_distinct("song_id").alias("songs"))
+    parts = number_of_parts(plays)
+    known = songs.where(F.col("artist_id").isNotNull()).select("song_id", "artist_id", "artist_name")
+    totals = (plays.groupBy("song_id").agg(F.count("*").alias("_plays")).join(known, "song_id")
+              .groupBy("artist_id").agg(F.min("artist_name").alias("artist_name"), F.sum("_plays").alias("plays"),
+                                        F.count_distinct("song_id").alias("songs")))
+    heard = salted_join(plays.select("song_id", "user_id"), known.select("song_id", "artist_id"), ["song_id"],
+                        spread_by="user_id", parts=parts)
+    listeners = (heard.select("artist_id", "user_id").repartition(parts, "artist_id", "user_id").distinct()
+                 .groupBy("artist_id").agg(F.count("user_id").alias("listeners")))
+    return totals.join(listeners, "artist_id").select("artist_id", "artist_name", "plays", "listeners", "songs")
 
 
 def lapsed_listeners(plays: DataFrame, as_of: int, lookback: int, quiet: int) -> DataFrame:
