@@ -13,23 +13,25 @@ from encore.operators.skew import salted_join
 def daily_listening_summary(play_log: DataFrame) -> DataFrame:
     """Per log day: plays, listeners, songs, late rows, songless rows and repeated rows.
 
-    Rows are first collapsed to distinct rows with their copy count (keyed
-    by all four columns, so no single key is hot); the day figures are then
-    sums over that smaller table.
+    Rows are dealt by day and user, collapsed to distinct rows with their copy
+    count, and summed up per user; the day figures are then sums over users.
+    Songs are counted apart, dealt by day and song.
     """
-    rows = play_log.groupBy("log_date", "req_time", "user_id", "song_id").agg(
-        F.count("*").alias("_copies"))
+    parts = number_of_parts(play_log)
+    rows = (play_log.repartition(parts, "log_date", "user_id")
+            .groupBy("log_date", "req_time", "user_id", "song_id").agg(F.count("*").alias("_copies")))
     day_start = utc_midnight_seconds(F.col("log_date"))
-    return rows.groupBy("log_date").agg(
-        F.sum("_copies").alias("plays"),
-        F.count_distinct("user_id").alias("listeners"),
-        F.count_distinct("song_id").alias("songs"),
-        F.sum(F.when(F.col("req_time") < day_start, F.col("_copies")).otherwise(0))
-        .alias("late_plays"),
-        F.sum(F.when(F.col("song_id").isNull(), F.col("_copies")).otherwise(0))
-        .alias("null_songs"),
-        (F.sum("_copies") - F.count("*")).alias("repeated_rows"),
-    )
+    users = rows.groupBy("log_date", "user_id").agg(
+        F.sum("_copies").alias("_plays"), F.count("*").alias("_rows"),
+        F.sum(F.when(F.col("req_time") < day_start, F.col("_copies")).otherwise(0)).alias("_late"),
+        F.sum(F.when(F.col("song_id").isNull(), F.col("_copies")).otherwise(0)).alias("_songless"))
+    songs = (play_log.select(F.col("log_date").alias("_day"), "song_id").repartition(parts, "_day", "song_id")
+             .distinct().groupBy("_day").agg(F.count("song_id").alias("songs")))
+    days = users.groupBy("log_date").agg(
+        F.sum("_plays").alias("plays"), F.count("user_id").alias("listeners"), F.sum("_late").alias("late_plays"),
+        F.sum("_songless").alias("null_songs"), (F.sum("_plays") - F.sum("_rows")).alias("repeated_rows"))
+    return (days.join(songs, F.col("log_date").eqNullSafe(F.col("_day")))
+            .select("log_date", "plays", "listeners", "songs", "late_plays", "null_songs", "repeated_rows"))
 
 
 def user_song_counts(plays: DataFrame) -> DataFrame:
