@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore.functions.days import utc_day_of_seconds
 
 from encore.functions.ranking import top_k_per_group
+from encore.operators.parts import in_parts
 
 TOP_K = 10
 
@@ -54,10 +55,10 @@ def recent_songs(plays: DataFrame, as_of: int, k: int = TOP_K) -> DataFrame:
 def song_discovery_daily(plays: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per UTC day, the k songs that gained the most first-time listeners.
 
-    A user discovers a song on the day of their first play of it.  First
-    plays are one aggregate per (user, song) with partial aggregation, so a
-    hot song or user is combined map-side before the shuffle.
+    A user discovers a song on the day of their first play of it.  Plays are
+    dealt by both, so neither a hot song nor a busy user falls to one task.
     """
+    plays = in_parts(plays.select("user_id", "song_id", "req_time"), "user_id", "song_id")
     firsts = plays.groupBy("user_id", "song_id").agg(F.min("req_time").alias("_first"))
     per_day = (firsts.groupBy(utc_day_of_seconds(F.col("_first")).alias("day"), "song_id")
                .agg(F.count("*").alias("new_listeners")))
